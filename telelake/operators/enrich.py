@@ -105,3 +105,29 @@ def oui_coverage(registry: DataFrame, history: DataFrame) -> DataFrame:
     return active.join(known, active["oui_prefix"] == known["_assignment"], "left").select(
         "oui_prefix", F.col("_assignment").isNotNull().alias("in_registry")
     )
+
+
+def write_lookup_csv(lookup: DataFrame, path: str) -> None:
+    """Write a lookup as one headered, quoted CSV, sorted by its first column (a small table)."""
+    first = lookup.columns[0]
+    (
+        lookup.orderBy(first)
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("quoteAll", True)
+        .option("escape", '"')
+        .option("emptyValue", "")
+        .csv(path)
+    )
+
+
+def read_lookup_csv(spark, path: str, schema) -> DataFrame:
+    """Read a headered, quoted CSV lookup with a declared schema; an empty field is NULL."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .csv(path)
+    )

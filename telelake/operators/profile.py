@@ -545,3 +545,44 @@ ENUMERATE_APPNAME_VALUES_SQL = (
     + """
 SELECT upper(trim(AppName, ' ')) AS app_name_normalized, count(*) AS row_count FROM profiled GROUP BY 1"""
 )
+
+
+def profiling_reports(flat: DataFrame) -> dict[str, DataFrame]:
+    """The twenty profiling reports, keyed by name, over one flattened export."""
+    profiled = profiled_rows(flat)
+    return {
+        "summary_report": summary_report(flat),
+        "records_per_day": records_per_day(flat),
+        "check_constant_fields": check_constant_fields(flat),
+        "check_id_format": check_id_format(flat),
+        "check_id_duplicates": check_id_duplicates(flat),
+        "drop_missing_rows": drop_missing_rows(flat),
+        "trim_and_check_encoding": trim_and_check_encoding(profiled),
+        "validate_contract_format": validate_contract_format(profiled),
+        "analyze_contract_prefix": analyze_contract_prefix(profiled),
+        "contract_diversity_ratio": contract_diversity_ratio(profiled),
+        "check_contract_mac_relation": check_contract_mac_relation(profiled),
+        "validate_mac_format": validate_mac_format(profiled),
+        "check_mac_contract_relation": check_mac_contract_relation(profiled),
+        "analyze_mac_prefix": analyze_mac_prefix(profiled),
+        "validate_duration_type": validate_duration_type(profiled),
+        "validate_duration_range": validate_duration_range(profiled),
+        "duration_distribution": duration_distribution(profiled),
+        "daily_duration": daily_duration(profiled),
+        "check_type_appname_consistency": check_type_appname_consistency(profiled),
+        "enumerate_appname_values": enumerate_appname_values(profiled),
+    }
+
+
+def profiling_job(log: DataFrame, segments: DataFrame | None = None) -> DataFrame:
+    """Profile the whole export once: the flattened lines are persisted (twenty consumers share them)
+    and each report becomes rows of (report, row as JSON)."""
+    flat = flatten_raw_logs(log).persist()
+    parts = [
+        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
+        for name, df in profiling_reports(flat).items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -378,3 +378,17 @@ def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
         lookup(spark, tables_dir, "app_segments"),
         lookup(spark, tables_dir, "oui_lookup"),
     )
+
+
+def device_contract_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contracts linked through shared devices, grouped by connected components."""
+    from telelake.operators import clusters
+
+    return clusters.device_contract_clusters(clean_of(spark, tables_dir))
+
+
+def sharing_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned account-sharing score per contract from device, app and viewing-time features."""
+    from telelake.operators import anomaly
+
+    return anomaly.sharing_anomaly_model(history_of(spark, tables_dir))
