@@ -151,3 +151,57 @@ def quality_suite(
         )
     )
     return reduce(DataFrame.unionByName, results)
+
+
+# ---- Reference SQL (DuckDB) ------------------------------------------------------------------
+
+def _checks_sql():
+    from telelake.operators.star import STAR_CTES
+
+    w = "WITH " + STAR_CTES
+    not_null = (
+        w
+        + """
+SELECT batch_date, event_id, 'event_id' AS column_name FROM clean WHERE event_id IS NULL
+UNION ALL SELECT batch_date, event_id, 'total_duration_seconds' FROM clean WHERE total_duration_seconds IS NULL
+UNION ALL SELECT batch_date, event_id, 'app_name' FROM clean WHERE app_name IS NULL"""
+    )
+    dupes = (
+        w
+        + """
+SELECT event_id, count(*) AS row_count, count(DISTINCT batch_date) AS date_count
+FROM history WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1"""
+    )
+    ranges = (
+        w
+        + """
+SELECT batch_date, event_id, total_duration_seconds FROM clean
+WHERE total_duration_seconds < 0 OR total_duration_seconds > 86400"""
+    )
+    accepted = ", ".join(f"'{a}'" for a in ACCEPTED_APPS)
+    values = (
+        w
+        + f"""
+SELECT app_name, count(*) AS row_count FROM clean
+WHERE app_name IS NOT NULL AND app_name NOT IN ({accepted}) GROUP BY app_name"""
+    )
+    dims = {"contract_key": "contract_dim", "app_key": "app_dim", "device_key": "device_dim", "date_key": "date_dim"}
+    orphans = (
+        w
+        + "\n"
+        + "\nUNION ALL ".join(
+            f"SELECT fact_view_key, date_key, '{k}' AS key_column, CAST({k} AS VARCHAR) AS key_value FROM fact f "
+            f"WHERE {k} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {d} x WHERE x.{k} = f.{k})"
+            for k, d in dims.items()
+        )
+    )
+    return not_null, dupes, ranges, values, orphans
+
+
+(
+    CLEAN_NOT_NULL_FAILURES_SQL,
+    DUPLICATE_EVENT_IDS_SQL,
+    DURATION_RANGE_FAILURES_SQL,
+    UNACCEPTED_APP_NAMES_SQL,
+    FACT_ORPHAN_KEYS_SQL,
+) = _checks_sql()

@@ -131,3 +131,45 @@ def read_lookup_csv(spark, path: str, schema) -> DataFrame:
         .option("multiLine", True)
         .csv(path)
     )
+
+
+# ---- Reference SQL (DuckDB) ------------------------------------------------------------------
+
+def _enrich_ctes() -> str:
+    from telelake.operators.staging import STAGING_CTES
+
+    return (
+        STAGING_CTES
+        + """,
+vendors AS (
+  SELECT oui_hex, manufacturer, country_code FROM (
+    SELECT *, row_number() OVER (PARTITION BY oui_hex ORDER BY manufacturer ASC NULLS LAST,
+                                 country_code ASC NULLS LAST) AS rn
+    FROM oui_lookup) WHERE rn = 1
+),
+enriched AS (
+  SELECT c.event_id, c.contract_id, c.device_mac, substr(c.device_mac, 1, 6) AS mac_oui, c.app_name,
+         c.total_duration_seconds, c.total_duration_minutes, c.batch_date, c.view_year, c.view_month, c.view_day,
+         coalesce(s.segment, 'Uncategorized') AS app_segment,
+         coalesce(v.manufacturer, 'Unknown Manufacturer') AS device_manufacturer,
+         coalesce(v.country_code, 'Unknown') AS device_country
+  FROM clean c
+  LEFT JOIN app_segments s ON s.apps = c.app_name
+  LEFT JOIN vendors v ON v.oui_hex = substr(c.device_mac, 1, 6)
+),
+active_prefixes AS (
+  SELECT DISTINCT substr(device_mac, 1, 6) AS oui_prefix FROM history
+  WHERE regexp_full_match(device_mac, '[0-9A-F]{12}')
+)"""
+    )
+
+
+ENRICH_CTES = _enrich_ctes()
+ENRICHED_LOGS_SQL = "WITH " + ENRICH_CTES + "\nSELECT * FROM enriched"
+OUI_COVERAGE_SQL = (
+    "WITH "
+    + ENRICH_CTES
+    + """
+SELECT oui_prefix, EXISTS (SELECT 1 FROM oui_registry r WHERE r.assignment = a.oui_prefix) AS in_registry
+FROM active_prefixes a"""
+)

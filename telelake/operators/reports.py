@@ -330,3 +330,208 @@ def reconcile_layers(
         "vendor_unmatched_rows",
         _share(F.col("vendor_unmatched_rows"), F.col("enriched_rows")).alias("vendor_unmatched_share"),
     )
+
+
+# ---- Reference SQL (DuckDB) ------------------------------------------------------------------
+
+def _reports_sql() -> dict[str, str]:
+    from telelake.operators.profile import FLAT_CTES
+    from telelake.operators.staging import round_ratio_sql
+    from telelake.operators.star import STAR_CTES
+
+    p = "WITH " + FLAT_CTES
+    h = "WITH " + STAR_CTES
+    out = {}
+    out["daily_volume_summary"] = (
+        p
+        + """,
+per_day AS (SELECT date, count(*) AS n FROM flat WHERE date IS NOT NULL GROUP BY date)
+SELECT min(date) AS first_date, max(date) AS last_date, count(*) AS day_count, avg(n) AS avg_rows,
+       min(n) AS min_rows, arg_min(date, n * 100000 + (date - DATE '2000-01-01')) AS min_date,
+       max(n) AS max_rows, arg_max(date, n * 100000 - (date - DATE '2000-01-01')) AS max_date
+FROM per_day"""
+    )
+    out["region_share"] = (
+        p
+        + """,
+counts AS (SELECT CASE WHEN regexp_matches(Contract, '^[A-Z]{2}') THEN substr(Contract, 1, 2) ELSE '' END AS prefix,
+                  count(*) AS row_count FROM profiled GROUP BY 1)
+SELECT c.prefix, r.region, c.row_count, CAST(c.row_count AS DOUBLE) / sum(c.row_count) OVER () AS share
+FROM counts c LEFT JOIN contract_regions r ON r.prefix = c.prefix"""
+    )
+    out["app_segment_share"] = (
+        p
+        + """,
+tagged AS (SELECT coalesce(s.segment, 'Uncategorized') AS app_segment, p.AppName AS app_name
+           FROM profiled p LEFT JOIN app_segments s ON s.apps = p.AppName),
+total AS (SELECT count(*) AS n FROM tagged),
+rows_ AS (
+  SELECT 'app' AS level, app_segment, app_name, count(*) AS row_count FROM tagged GROUP BY app_segment, app_name
+  UNION ALL SELECT 'segment', app_segment, NULL, count(*) FROM tagged GROUP BY app_segment
+  UNION ALL SELECT 'total', NULL, NULL, count(*) FROM tagged
+)
+SELECT level, app_segment, app_name, row_count,
+       CASE WHEN (SELECT n FROM total) = 0 THEN 0.0 ELSE CAST(row_count AS DOUBLE) / (SELECT n FROM total) END AS share
+FROM rows_"""
+    )
+    out["retention_funnel"] = (
+        p
+        + """,
+marks AS (
+  SELECT NOT (_id IS NULL OR trim(_id, ' ') = '') AND NOT (Contract IS NULL OR trim(Contract, ' ') = '')
+           AND NOT (Mac IS NULL OR trim(Mac, ' ') = '') AND NOT (TotalDuration IS NULL OR trim(TotalDuration, ' ') = '')
+           AND NOT (AppName IS NULL OR trim(AppName, ' ') = '') AS s1,
+         CASE WHEN regexp_full_match(TotalDuration, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(TotalDuration AS DOUBLE) END AS v,
+         trim(AppName, ' ') AS app, trim(Contract, ' ') AS contract
+  FROM flat
+),
+steps AS (
+  SELECT count(*) AS s0,
+         count(*) FILTER (WHERE s1) AS c1,
+         count(*) FILTER (WHERE s1 AND v > 0 AND v <= 86400) AS c2,
+         count(*) FILTER (WHERE s1 AND v > 0 AND v <= 86400 AND app <> 'BHD') AS c3,
+         count(*) FILTER (WHERE s1 AND v > 0 AND v <= 86400 AND app <> 'BHD'
+                          AND regexp_full_match(contract, '[A-Z]{2,5}[0-9]+')) AS c4
+  FROM marks
+)
+SELECT step, filter, rows_left, CASE WHEN s0 = 0 THEN 0.0 ELSE CAST(rows_left AS DOUBLE) / s0 END AS retention
+FROM steps, (VALUES (0, 'all'), (1, 'no_missing'), (2, 'valid_duration'), (3, 'not_test_app'), (4, 'valid_contract')) t(step, filter),
+LATERAL (SELECT CASE step WHEN 0 THEN s0 WHEN 1 THEN c1 WHEN 2 THEN c2 WHEN 3 THEN c3 ELSE c4 END AS rows_left)"""
+    ).replace("SELECT step, filter", "SELECT CAST(step AS INTEGER) AS step, filter")
+    out["violation_breakdown"] = (
+        h
+        + """,
+labels AS (SELECT unnest(string_split(fraud_reasons, ', ')) AS label, contract_id FROM history WHERE fraud_reasons <> '')
+SELECT label, count(*) AS row_count, CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM history) AS share,
+       count(*) FILTER (WHERE label = 'Too many devices'
+                        AND NOT coalesce(regexp_full_match(contract_id, '[A-Z]{2,5}[0-9]+'), false)) AS junk_contract_rows
+FROM labels GROUP BY label"""
+    )
+    out["suspect_contracts"] = (
+        h
+        + """,
+per AS (SELECT contract_id, count(DISTINCT device_mac) AS device_count FROM history
+        WHERE contract_id IS NOT NULL GROUP BY contract_id HAVING count(DISTINCT device_mac) > 10)
+SELECT contract_id, device_count,
+       CASE WHEN regexp_full_match(contract_id, '[A-Z]{2,5}[0-9]+') THEN 'fraud_suspect' ELSE 'junk_id' END AS category,
+       CAST(row_number() OVER (ORDER BY device_count DESC, contract_id ASC) AS INTEGER) AS rank
+FROM per"""
+    )
+    out["period_sharing_suspects"] = (
+        h
+        + """
+SELECT contract_id, count(DISTINCT device_mac) AS device_count, count(DISTINCT batch_date) AS days_active
+FROM history WHERE regexp_full_match(contract_id, '[A-Z]{2,5}[0-9]+')
+GROUP BY contract_id HAVING count(DISTINCT device_mac) >= 10"""
+    )
+    out["percentile_device_threshold"] = (
+        h
+        + """,
+freq AS (SELECT device_count, count(*) AS f FROM device_counts GROUP BY device_count),
+cum AS (SELECT device_count, sum(f) OVER (ORDER BY device_count) AS c, sum(f) OVER () AS total FROM freq)
+SELECT p AS percentile, min(device_count) AS threshold, max(total) AS contract_days,
+       CAST(max(total) - min_by(c, device_count) AS BIGINT) AS above
+FROM cum, (VALUES (0.99), (0.999)) t(p) WHERE c >= CAST(p AS DECIMAL(12, 9)) * total GROUP BY p"""
+    ).replace("SELECT p AS percentile", "SELECT CAST(p AS DOUBLE) AS percentile")
+    out["duration_drift"] = (
+        h
+        + """,
+daily AS (SELECT batch_date, avg(total_duration_seconds) AS avg_duration_seconds,
+                 CAST(strptime(batch_date, '%Y%m%d') AS DATE) AS d FROM clean GROUP BY batch_date),
+based AS (SELECT a.batch_date, a.avg_duration_seconds,
+                 (SELECT avg(b.avg_duration_seconds) FROM daily b WHERE b.d BETWEEN a.d - 7 AND a.d - 1) AS baseline_seconds
+          FROM daily a)
+SELECT batch_date, avg_duration_seconds, baseline_seconds,
+       coalesce(avg_duration_seconds < 0.85 * baseline_seconds, false) AS is_drift
+FROM based"""
+    )
+    out["capped_sessions"] = (
+        h
+        + """
+SELECT batch_date, count(*) AS sessions, count(*) FILTER (WHERE total_duration_seconds = 86400) AS capped_sessions,
+       CAST(count(*) FILTER (WHERE total_duration_seconds = 86400) AS DOUBLE) / count(*) AS capped_share
+FROM clean GROUP BY batch_date"""
+    )
+    out["daily_active_subscribers"] = (
+        h
+        + """
+SELECT batch_date, count(DISTINCT contract_id) AS active_contracts, count(DISTINCT device_mac) AS active_devices,
+       count(*) AS sessions
+FROM clean GROUP BY batch_date"""
+    )
+    out["contract_daily_usage"] = (
+        h
+        + f""",
+per AS (SELECT batch_date, contract_id, count(*) AS sessions, CAST(sum(total_duration_seconds) AS BIGINT) AS total_seconds,
+               count(DISTINCT app_name) AS apps_used, count(DISTINCT device_mac) AS devices_used
+        FROM clean GROUP BY batch_date, contract_id)
+SELECT batch_date, contract_id, sessions, total_seconds, {round_ratio_sql('total_seconds', '60')} AS total_minutes,
+       apps_used, devices_used
+FROM per"""
+    )
+    out["top_app_by_watch_time"] = (
+        h
+        + """,
+per AS (SELECT batch_date, app_name, avg(total_duration_seconds) / 60.0 AS avg_minutes, count(*) AS sessions
+        FROM clean WHERE app_name IS NOT NULL GROUP BY batch_date, app_name)
+SELECT batch_date, app_name, avg_minutes, sessions FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_date ORDER BY avg_minutes DESC, app_name ASC) AS r FROM per)
+WHERE r = 1"""
+    )
+    out["duration_deciles"] = (
+        h
+        + """
+SELECT batch_date, app_name,
+       quantile_cont(total_duration_seconds / 60.0, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS deciles,
+       quantile_cont(total_duration_seconds / 60.0, 0.5) AS median_minutes
+FROM clean GROUP BY batch_date, app_name"""
+    )
+    out["device_vendor_share"] = (
+        h
+        + """,
+per AS (SELECT batch_date, device_manufacturer, device_country, count(*) AS sessions,
+               count(DISTINCT device_mac) AS devices, CAST(sum(total_duration_seconds) AS BIGINT) AS total_seconds
+        FROM enriched GROUP BY batch_date, device_manufacturer, device_country)
+SELECT *, CAST(sessions AS DOUBLE) / sum(sessions) OVER (PARTITION BY batch_date) AS session_share FROM per"""
+    )
+    out["reconcile_layers"] = (
+        h
+        + """,
+hd AS (SELECT batch_date, count(*) AS history_rows FROM history GROUP BY batch_date),
+cd AS (SELECT batch_date, count(*) AS clean_rows FROM clean GROUP BY batch_date),
+ed AS (SELECT e.batch_date, count(*) AS enriched_rows,
+              count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM app_segments s WHERE s.apps = e.app_name)) AS app_unmatched_rows,
+              count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM oui_lookup o WHERE o.oui_hex = e.mac_oui)) AS vendor_unmatched_rows
+       FROM enriched e GROUP BY e.batch_date),
+fd AS (SELECT CAST(date_key AS VARCHAR) AS batch_date, count(*) AS fact_rows FROM fact GROUP BY date_key),
+j AS (SELECT hd.batch_date, hd.history_rows, coalesce(cd.clean_rows, 0) AS clean_rows,
+             coalesce(ed.enriched_rows, 0) AS enriched_rows, coalesce(fd.fact_rows, 0) AS fact_rows,
+             coalesce(ed.app_unmatched_rows, 0) AS app_unmatched_rows,
+             coalesce(ed.vendor_unmatched_rows, 0) AS vendor_unmatched_rows
+      FROM hd LEFT JOIN cd USING (batch_date) LEFT JOIN ed USING (batch_date) LEFT JOIN fd USING (batch_date))
+SELECT batch_date, history_rows, clean_rows, enriched_rows, fact_rows,
+       clean_rows = enriched_rows AND enriched_rows = fact_rows AS counts_agree, app_unmatched_rows, vendor_unmatched_rows,
+       CASE WHEN enriched_rows = 0 THEN 0.0 ELSE CAST(vendor_unmatched_rows AS DOUBLE) / enriched_rows END
+         AS vendor_unmatched_share
+FROM j"""
+    )
+    return out
+
+
+REPORT_SQL = _reports_sql()
+DAILY_VOLUME_SUMMARY_SQL = REPORT_SQL["daily_volume_summary"]
+REGION_SHARE_SQL = REPORT_SQL["region_share"]
+APP_SEGMENT_SHARE_SQL = REPORT_SQL["app_segment_share"]
+RETENTION_FUNNEL_SQL = REPORT_SQL["retention_funnel"]
+VIOLATION_BREAKDOWN_SQL = REPORT_SQL["violation_breakdown"]
+SUSPECT_CONTRACTS_SQL = REPORT_SQL["suspect_contracts"]
+PERIOD_SHARING_SUSPECTS_SQL = REPORT_SQL["period_sharing_suspects"]
+PERCENTILE_DEVICE_THRESHOLD_SQL = REPORT_SQL["percentile_device_threshold"]
+DURATION_DRIFT_SQL = REPORT_SQL["duration_drift"]
+CAPPED_SESSIONS_SQL = REPORT_SQL["capped_sessions"]
+DAILY_ACTIVE_SUBSCRIBERS_SQL = REPORT_SQL["daily_active_subscribers"]
+CONTRACT_DAILY_USAGE_SQL = REPORT_SQL["contract_daily_usage"]
+TOP_APP_BY_WATCH_TIME_SQL = REPORT_SQL["top_app_by_watch_time"]
+DURATION_DECILES_SQL = REPORT_SQL["duration_deciles"]
+DEVICE_VENDOR_SHARE_SQL = REPORT_SQL["device_vendor_share"]
+RECONCILE_LAYERS_SQL = REPORT_SQL["reconcile_layers"]

@@ -45,6 +45,15 @@ def history_of(spark: SparkSession, tables_dir: str, threshold: int = R.DEFAULT_
     return silver.bronze_to_silver(day_lines_of(spark, tables_dir), threshold)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute a layer once and cut its lineage (reliable checkpoint in the shared folder).
+
+    Used when one query reads the same layer from several branches (data tests, reconciliation,
+    the wide table), so the silver pipeline runs once per query rather than once per branch.
+    """
+    return df.checkpoint(eager=True)
+
+
 def staged_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.staged_logs(history_of(spark, tables_dir))
 
@@ -153,10 +162,29 @@ def fact_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.fact_views(enriched_of(spark, tables_dir))
 
 
+def shared_layers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """History, clean and enriched rows with history and enriched computed once each."""
+    history = materialized(history_of(spark, tables_dir))
+    clean = staging.clean_logs(staging.staged_logs(history))
+    enriched = materialized(
+        enrich.enriched_logs(clean, lookup(spark, tables_dir, "app_segments"), lookup(spark, tables_dir, "oui_lookup"))
+    )
+    return history, clean, enriched
+
+
+def star_of(history: DataFrame, enriched: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "date_dimension": star.date_dimension(history),
+        "app_dimension": star.app_dimension(enriched),
+        "contract_dimension": star.contract_dimension(enriched),
+        "device_dimension": star.device_dimension(enriched),
+    }
+
+
 def wide_viewing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows with date, device, app and contract attributes; joins sized by adaptive execution."""
-    enriched = enriched_of(spark, tables_dir)
-    dims = dimensions_of(spark, tables_dir, enriched)
+    history, _, enriched = shared_layers(spark, tables_dir)
+    dims = star_of(history, enriched)
     return star.wide_viewing_table(
         star.fact_views(enriched),
         dims["date_dimension"],
@@ -195,18 +223,15 @@ def unaccepted_app_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enriched = enriched_of(spark, tables_dir)
-    return checks.fact_orphan_keys(star.fact_views(enriched), dimensions_of(spark, tables_dir, enriched))
+    history, _, enriched = shared_layers(spark, tables_dir)
+    return checks.fact_orphan_keys(star.fact_views(enriched), star_of(history, enriched))
 
 
 def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enriched = enriched_of(spark, tables_dir)
-    return checks.quality_suite(
-        history_of(spark, tables_dir),
-        clean_of(spark, tables_dir),
-        star.fact_views(enriched),
-        dimensions_of(spark, tables_dir, enriched),
-    )
+    history, clean, enriched = shared_layers(spark, tables_dir)
+    fact = materialized(star.fact_views(enriched))
+    dims = {name: materialized(df) for name, df in star_of(history, enriched).items()}
+    return checks.quality_suite(history, clean, fact, dims)
 
 
 # ---- profiling -----------------------------------------------------------------------------
@@ -369,10 +394,10 @@ def device_vendor_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enriched = enriched_of(spark, tables_dir)
+    history, clean, enriched = shared_layers(spark, tables_dir)
     return reports.reconcile_layers(
-        history_of(spark, tables_dir),
-        clean_of(spark, tables_dir),
+        history,
+        clean,
         enriched,
         star.fact_views(enriched),
         lookup(spark, tables_dir, "app_segments"),

@@ -76,14 +76,14 @@ def zone(path: Column) -> Column:
 
 
 def export_files(log: DataFrame) -> DataFrame:
-    """One row per distinct export file with its zone and date (NULL when undated).
+    """One row per export file with its zone, date (NULL when undated) and latest modification time.
 
     Only two metadata columns are read, and the distinct is aggregated map-side, so this is a
     file listing rather than a pass over the payload.
     """
     return (
-        log.select("source_file", "file_modified")
-        .distinct()
+        log.groupBy("source_file")
+        .agg(F.max("file_modified").alias("file_modified"))
         .select(
             "source_file",
             zone(F.col("source_file")).alias("zone"),

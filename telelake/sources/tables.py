@@ -20,10 +20,15 @@ def with_day_partitions(df: DataFrame) -> DataFrame:
 
 
 def write_days(df: DataFrame, root: str, fmt: str = "parquet") -> None:
-    """Replace the day partitions present in ``df`` below ``root``; other days are kept."""
+    """Replace the day partitions present in ``df`` below ``root``; other days are kept.
+
+    The rebalance hint groups rows by day for the writers while adaptive execution splits any
+    large day into several right-sized tasks, so one day never lands in a single task and small
+    days do not scatter into many tiny files.
+    """
     (
         with_day_partitions(df)
-        .repartition(*PARTITION_COLUMNS)
+        .hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
