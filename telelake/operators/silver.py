@@ -134,12 +134,25 @@ def flag_device_sharing(
 
 
 def bronze_to_silver(day_lines: DataFrame, threshold: int = R.DEFAULT_DEVICE_THRESHOLD) -> DataFrame:
-    """Day lines to silver rows: flatten, tag, normalise, deduplicate, count devices and flag sharing."""
-    deduped = (
+    """Day lines to silver rows: flatten, normalise, deduplicate, tag, count devices and flag sharing.
+
+    The tags depend only on the event id's nullness, contract, MAC, duration and app, which are
+    equal across rows tied in the dedup order (equal normalised MACs come from equally valid raw
+    MACs), so tagging the survivor gives the tags computed before deduplication. Tagging after
+    the dedup shuffle evaluates the rules once per surviving event, spread over all shuffle
+    partitions.
+    """
+    order = [F.col(c).asc_nulls_last() for c in DEDUP_ORDER[:-1]]
+    w = Window.partitionBy("batch_date", "event_id").orderBy(*order)
+    survivors = (
         day_lines.transform(flatten_events)
-        .transform(tag_violations)
         .transform(normalize_mac)
-        .transform(dedup_events)
+        .withColumn("_rank", F.row_number().over(w))
+        .filter(F.col("_rank") == 1)
+        .drop("_rank")
+    )
+    deduped = survivors.transform(tag_violations).select(
+        "batch_date", "event_id", "contract_id", "device_mac", "total_duration_seconds", "app_name", "fraud_reasons"
     )
     return flag_device_sharing(deduped, threshold=threshold)
 
