@@ -153,7 +153,7 @@ def quality_suite(
     return reduce(DataFrame.unionByName, results)
 
 
-# ---- Reference SQL (DuckDB) ------------------------------------------------------------------
+# ---- The same results stated as DuckDB SQL ------------------------------------------------------------------
 
 def _checks_sql():
     from telelake.operators.star import STAR_CTES

@@ -133,7 +133,7 @@ def read_lookup_csv(spark, path: str, schema) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB) ------------------------------------------------------------------
+# ---- The same results stated as DuckDB SQL ------------------------------------------------------------------
 
 def _enrich_ctes() -> str:
     from telelake.operators.staging import STAGING_CTES

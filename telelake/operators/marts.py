@@ -37,7 +37,7 @@ def daily_app_views(clean: DataFrame) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB) ------------------------------------------------------------------
+# ---- The same results stated as DuckDB SQL ------------------------------------------------------------------
 
 def _daily_app_views_sql() -> str:
     from telelake.operators.staging import STAGING_CTES, round_ratio_sql

@@ -341,7 +341,7 @@ def enumerate_appname_values(profiled: DataFrame) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB) ------------------------------------------------------------------
+# ---- The same results stated as DuckDB SQL ------------------------------------------------------------------
 
 FLAT_CTES = r"""
 flat AS (

@@ -332,7 +332,7 @@ def reconcile_layers(
     )
 
 
-# ---- Reference SQL (DuckDB) ------------------------------------------------------------------
+# ---- The same results stated as DuckDB SQL ------------------------------------------------------------------
 
 def _reports_sql() -> dict[str, str]:
     from telelake.operators.profile import FLAT_CTES

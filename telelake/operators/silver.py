@@ -175,7 +175,7 @@ def quality_summary(silver: DataFrame) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB) ------------------------------------------------------------------
+# ---- The same results stated as DuckDB SQL ------------------------------------------------------------------
 # The same silver rules stated as SQL over a ``viewing_log`` view, used by the tests to check
 # the Spark operators. Each constant is a list of CTEs that later queries extend.
 

@@ -69,7 +69,7 @@ def fraud_logs(staged: DataFrame) -> DataFrame:
     return staged.filter(F.col("is_fraudulent")).select(*STAGED_COLUMNS)
 
 
-# ---- Reference SQL (DuckDB) ------------------------------------------------------------------
+# ---- The same results stated as DuckDB SQL ------------------------------------------------------------------
 
 # round(n / d, 2) half away from zero, in exact integer arithmetic.
 def round_ratio_sql(n: str, d: str) -> str:
