@@ -33,7 +33,7 @@ CALIBRATION = 20_000
 CHUNK = 50_000
 
 
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def letters_of_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Text number and code of every word that has letters, and the letters of each distinct word."""
     sizes, codes, words = split_words(texts)
     words = pc.utf8_lower(pc.replace_substring_regex(words, r"[^\p{L}]+", ""))
@@ -121,7 +121,7 @@ class LanguageModels:
 
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per character of each text under each language, and the number of characters."""
-        text, code, words = _letters(texts)
+        text, code, words = letters_of_words(texts)
         sums, sizes = np.zeros((len(words), len(self.languages))), np.zeros(len(words))
         for begin in range(0, len(words), CHUNK):
             keys, word = _grams(words[begin : begin + CHUNK])
@@ -165,7 +165,7 @@ def fitted(docs: DataFrame) -> LanguageModels:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, code, words = _letters(batch["text"])
+            text, code, words = letters_of_words(batch["text"])
             language = pc.index_in(batch["lang"], value_set=pa.array(languages)).to_numpy()[text]
             times = [np.bincount(code[language == j], minlength=len(words)) for j in range(len(languages))]
             for begin in range(0, len(words), CHUNK):

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telelake.llm import bpe, language, ppm, repeats, sharding
+from telelake.llm import bpe, decontamination, language, near_duplicates, page_text, ppm, repeats, sharding, site_quality, vector_search
 from telelake.llm.frames import stored
 
 
@@ -94,3 +94,50 @@ def even_shards(spark: SparkSession, tables_dir: str, old_shards: int = 32, shar
         F.lit(None).cast("int").alias("grown_shard"),
         F.col("old").alias("old_shard"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-copies that each document belongs to, on runs of four words; the first of each is kept."""
+    docs = table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    found = near_duplicates.near_duplicates(docs, words=4, percent=80)
+    return found.select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
+    )
+
+
+def benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "benchmark").select(F.col("item_id").alias("item"), "text")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, and which."""
+    docs = table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    found = decontamination.contaminated(docs, benchmark_items(spark, tables_dir))
+    return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "shift", "n_equal", "n_words")
+
+
+def label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "labels").select(F.col("doc_id").alias("id"), "quality", "toxic")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each document is poor or toxic, by its text and by its source and language there; the others are kept."""
+    docs = table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text", F.col("source").alias("host"), F.col("lang").alias("path"))
+    found = site_quality.scored(docs, site_quality.fitted(docs, label_rows(spark, tables_dir)))
+    return found.select(F.col("id").alias("doc_id"), "text_chance", "site_chance", "chance", (F.col("chance") < site_quality.REJECT).alias("kept"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest inner products for every hundredth embedding, on components in whole 1024ths."""
+    number = lambda x: F.floor(x.cast("double") * 1024).cast("long")
+    sound = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    rows = table(spark, tables_dir, "embeddings").filter(F.col("embedding").isNotNull() & sound)
+    vectors = rows.select(F.col("vec_id").alias("id"), F.transform("embedding", number).alias("vector"))
+    found = vector_search.largest_products(vectors.filter("id % 100 = 0"), vectors, 10)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def article_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page, without what its site puts around it."""
+    pages = table(spark, tables_dir, "pages").select(F.col("page_id").alias("id"), "url", "html")
+    return page_text.main_text(pages).select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
