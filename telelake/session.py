@@ -8,6 +8,8 @@ join to a shuffle (with adaptive skew handling).
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +43,13 @@ def build_session(app_name: str = "telelake", master: str | None = None, **conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    """The shared folder the cluster names in ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    A session that runs on this machine alone gets a temporary folder if none is set.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
