@@ -85,8 +85,18 @@ def _result(name: str, table: str, column: str, severity: str, failures: DataFra
     ).withColumn("status", status)
 
 
-def _not_null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+def _not_null_results(table: str, df: DataFrame, columns: list[str]) -> DataFrame:
+    """One aggregation for all not-null tests of a table, turned into a row for each."""
+    counts = df.agg(F.array(*[F.struct(F.lit(c).alias("column"), F.count_if(F.col(c).isNull()).alias("failures")) for c in columns]).alias("tests"))
+    rows = counts.select(F.inline("tests"))
+    return rows.select(
+        F.concat(F.lit(f"not_null_{table}_"), "column").alias("check_name"),
+        F.lit(table).alias("table_name"),
+        F.col("column").alias("column_name"),
+        F.lit("error").alias("severity"),
+        F.col("failures").cast("bigint").alias("failures"),
+        F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
+    )
 
 
 def _unique_failures(df: DataFrame, column: str) -> DataFrame:
@@ -112,11 +122,7 @@ def quality_suite(
         "device_dimension": (dims["device_dimension"], ["device_key"]),
     }
     for table, (df, cols) in not_null.items():
-        counts = _not_null_counts(df, cols)
-        for c in cols:
-            results.append(
-                _result(f"not_null_{table}_{c}", table, c, "error", counts.select(F.col(c).alias("failures")))
-            )
+        results.append(_not_null_results(table, df, cols))
     unique = [
         ("history", history, "event_id", "warn"),
         ("clean_logs", clean, "event_id", "error"),

@@ -87,7 +87,7 @@ def check_constant_fields(flat: DataFrame, fields=("_index", "_score")) -> DataF
         aggs = []
         for i, f in enumerate(present):
             aggs.append(
-                (F.count_distinct(F.col(f)) + F.max(F.col(f).isNull().cast("int"))).alias(f"n{i}")
+                (F.count_distinct(F.col(f)) + F.coalesce(F.max(F.col(f).isNull().cast("int")), F.lit(0))).alias(f"n{i}")
             )
         counts = {f: F.col(f"n{i}") for i, f in enumerate(present)}
         base = flat.agg(*aggs)

@@ -535,3 +535,49 @@ TOP_APP_BY_WATCH_TIME_SQL = REPORT_SQL["top_app_by_watch_time"]
 DURATION_DECILES_SQL = REPORT_SQL["duration_deciles"]
 DEVICE_VENDOR_SHARE_SQL = REPORT_SQL["device_vendor_share"]
 RECONCILE_LAYERS_SQL = REPORT_SQL["reconcile_layers"]
+
+
+def session_length_buckets(clean: DataFrame) -> DataFrame:
+    """Per day, app and duration band: sessions, their share of the app's sessions that day, and those at the cap.
+
+    Every app of a day has all four bands, with zeros where there are no sessions.
+    """
+    s = F.col("total_duration_seconds")
+    bands = [("under_5_min", s < 300), ("5_to_30_min", (s >= 300) & (s < 1800)), ("30_to_120_min", (s >= 1800) & (s <= 7200)), ("over_120_min", s > 7200)]
+    rows = [
+        F.struct(
+            F.lit(name).alias("band"),
+            F.count_if(inside).alias("sessions"),
+            F.count_if(inside & (s == R.MAX_DURATION_SECONDS)).alias("capped_sessions"),
+        )
+        for name, inside in bands
+    ]
+    per_app = clean.groupBy("batch_date", "app_name").agg(F.count_if(s.isNotNull()).alias("total"), F.array(*rows).alias("bands"))
+    return per_app.select("batch_date", "app_name", "total", F.inline("bands")).select(
+        "batch_date",
+        "app_name",
+        "band",
+        "sessions",
+        F.when(F.col("total") > 0, F.col("sessions") / F.col("total")).otherwise(0.0).alias("share"),
+        "capped_sessions",
+    )
+
+
+def device_churn(history: DataFrame) -> DataFrame:
+    """Per well-formed contract and week (from Monday): active devices, and those seen for the first or the last time."""
+    week = lambda day: F.to_date(F.date_trunc("week", day))
+    days = (
+        history.filter(R.is_valid_contract(F.col("contract_id")) & F.col("device_mac").rlike("^[0-9A-Fa-f]{12}$"))
+        .select("contract_id", "device_mac", F.to_date("batch_date", "yyyyMMdd").alias("day"))
+        .groupBy("contract_id", "device_mac", week(F.col("day")).alias("week_start"))
+        .agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    )
+    spans = days.groupBy("contract_id", "device_mac").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set("week_start").alias("weeks")
+    )
+    weeks = spans.select("contract_id", "first", "last", F.explode("weeks").alias("week_start"))
+    return weeks.groupBy("contract_id", "week_start").agg(
+        F.count("*").alias("active_devices"),
+        F.count_if(week(F.col("first")) == F.col("week_start")).alias("first_seen_devices"),
+        F.count_if(week(F.col("last")) == F.col("week_start")).alias("last_seen_devices"),
+    )

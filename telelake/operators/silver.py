@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telelake.functions import rules as R
+from telelake.session import stored
 from telelake.schemas import SILVER_COLUMNS
 
 
@@ -105,8 +106,8 @@ def flag_device_sharing(
 
     Exactly 1 device is 'normal', 0 or 2..threshold 'multi_device', more (or no count at all,
     for blank and malformed contracts) 'fraud_suspect', which also adds 'Too many devices'.
-    The counts join back on (batch_date, contract_id); adaptive execution splits a hot
-    contract's partition on the event side.
+    The counts join back on (batch_date, contract_id); with stored counts, adaptive execution
+    splits a hot contract's partition on the event side.
     """
     if counts is None:
         counts = devices_per_contract(deduped)
@@ -154,7 +155,10 @@ def bronze_to_silver(day_lines: DataFrame, threshold: int = R.DEFAULT_DEVICE_THR
     deduped = survivors.transform(tag_violations).select(
         "batch_date", "event_id", "contract_id", "device_mac", "total_duration_seconds", "app_name", "fraud_reasons"
     )
-    return flag_device_sharing(deduped, threshold=threshold)
+    # Stored once, the survivors serve both the count and the flags. The counts are stored too, as
+    # adaptive execution splits a hot contract only if neither side of the join is an aggregation.
+    deduped = stored(deduped, "deduplicated")
+    return flag_device_sharing(deduped, stored(devices_per_contract(deduped), "device-counts"), threshold)
 
 
 def quality_summary(silver: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Mart jobs: rebuild and publish the enriched table, dimensions, fact and wide table after data tests.
+"""Mart jobs: rebuild and publish the enriched table, dimensions, fact and wide table, then test them.
 
-Tables are first written to a run folder; the 25 data tests run against those written tables;
-only if no error-level test fails is the run published, by writing a one-row-per-table manifest
-that readers follow. A failed run leaves the previously published tables in place.
+Tables are written to a run folder and published by adding the run to the list of publications;
+readers follow the latest one, so they see either the tables before or all new ones. The 25 data
+tests run on the published tables. Their results are kept with the run, which counts as failed if an
+error-level test fails.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from telelake.functions import rules as R
 from telelake.operators import checks, enrich, staging, star
 from telelake.plans import daily
 from telelake.schemas import SILVER_SCHEMA
+from telelake.session import stored
 from telelake.sources import tables
 
 MART_TABLES = [
@@ -29,33 +32,31 @@ MART_TABLES = [
 ]
 
 
-class DataTestFailure(RuntimeError):
-    """Raised when an error-level data test fails; nothing is published."""
-
-
-def _write(df: DataFrame, path: str, sort_by: str | None = None, partition_by: str | None = None) -> DataFrame:
-    writer_df = df.sortWithinPartitions(sort_by) if sort_by else df
-    writer = writer_df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def _write(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
+    """Write a table; with ``sort_by``, its files hold separate ranges of those columns, each sorted."""
+    if sort_by:
+        df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def published_tables(spark: SparkSession, mart_root: str) -> dict[str, str]:
-    """Table name to folder of the currently published run (empty when nothing is published)."""
-    if not tables.table_exists(spark, f"{mart_root}/_manifest"):
+    """Table name to folder of the run published last (empty when nothing is published)."""
+    if not tables.table_exists(spark, f"{mart_root}/publications"):
         return {}
-    return {r["table_name"]: r["path"] for r in spark.read.parquet(f"{mart_root}/_manifest").collect()}
+    latest = spark.read.parquet(f"{mart_root}/publications").orderBy(F.desc("published_at"), "run").first()
+    return {name: f"{mart_root}/runs/{latest['run']}/{name}" for name in MART_TABLES}
 
 
 def read_published(spark: SparkSession, mart_root: str, name: str) -> DataFrame:
     return spark.read.parquet(published_tables(spark, mart_root)[name])
 
 
-def _publish(spark: SparkSession, mart_root: str, paths: dict[str, str]) -> None:
-    manifest = spark.createDataFrame(list(paths.items()), "table_name string, path string")
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{mart_root}/_manifest")
+def _record(spark: SparkSession, mart_root: str, run: str, results: DataFrame) -> None:
+    """Keep the results of a run's data tests, with whether the run failed."""
+    failed = results.filter(F.col("status") == "fail").select(F.lit(run).alias("run")).distinct().withColumn("run_failed", F.lit(True))
+    rows = results.withColumn("run", F.lit(run)).join(F.broadcast(failed), "run", "left")
+    rows.withColumn("run_failed", F.coalesce("run_failed", F.lit(False))).coalesce(1).write.mode("append").parquet(f"{mart_root}/test_results")
 
 
 def build_marts(
@@ -87,7 +88,7 @@ def build_marts(
         out["app_dimension"],
         out["contract_dimension"],
     )
-    out["wide_viewing_table"] = _write(wide, f"{run_root}/wide_viewing_table", sort_by="event_date")
+    out["wide_viewing_table"] = _write(wide, f"{run_root}/wide_viewing_table", sort_by=["event_date", "fact_view_key"])
     return out
 
 
@@ -105,19 +106,14 @@ def mart_refresh_job(
     mart_root: str,
     fact: DataFrame | None = None,
 ) -> DataFrame:
-    """Rebuild all seven mart tables, run the data tests, publish if no error fails; row count per table."""
-    run_root = f"{mart_root}/runs/{uuid.uuid4().hex[:12]}"
-    built = build_marts(spark, history, segments, oui, run_root, fact)
-    results = run_quality_suite(history, built).cache()
-    failed = results.filter(F.col("status") == "fail").select("check_name", "failures").collect()
-    if failed:
-        raise DataTestFailure("data tests failed: " + ", ".join(f"{r[0]} ({r[1]})" for r in failed))
-    _publish(spark, mart_root, {name: f"{run_root}/{name}" for name in MART_TABLES})
+    """Rebuild and publish all seven mart tables, then run the data tests and keep their results; row count per table."""
+    run = uuid.uuid4().hex[:12]
+    built = build_marts(spark, history, segments, oui, f"{mart_root}/runs/{run}", fact)
+    published = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("published_at"))
+    published.write.mode("append").parquet(f"{mart_root}/publications")
+    _record(spark, mart_root, run, stored(run_quality_suite(history, built), "test-results"))
     counts = [built[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name in MART_TABLES]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return reduce(DataFrame.unionByName, counts)
 
 
 def upsert_fact_day(spark: SparkSession, fact_root: str, new_rows: DataFrame, staging_root: str) -> DataFrame:
@@ -132,6 +128,7 @@ def upsert_fact_day(spark: SparkSession, fact_root: str, new_rows: DataFrame, st
     touched = (
         existing.join(keys, "fact_view_key", "left_semi").select("date_key").union(new_rows.select("date_key")).distinct()
     )
+    touched = stored(touched, "touched-days")
     touched_rows = existing.join(F.broadcast(touched), "date_key", "left_semi")
     merged = star.upsert_fact(touched_rows, new_rows)
     merged.write.mode("overwrite").parquet(staging_root)
@@ -143,6 +140,12 @@ def upsert_fact_day(spark: SparkSession, fact_root: str, new_rows: DataFrame, st
         .partitionBy("date_key")
         .parquet(fact_root)
     )
+    # a day whose rows have all gone isn't among the replaced partitions
+    emptied = touched.join(staged, "date_key", "left_anti").collect()
+    for day in emptied:
+        staged.limit(0).select(*[c for c in star.FACT_COLUMNS if c != "date_key"]).write.mode("overwrite").parquet(
+            f"{fact_root}/date_key={day['date_key']}"
+        )
     return spark.read.parquet(fact_root).select(*star.FACT_COLUMNS)
 
 
@@ -158,14 +161,14 @@ def daily_run(
     """One scheduled day: promote, silver, history, marts with the fact upserted for the day, data tests.
 
     ``root`` holds ``bronze``, ``silver``, ``history``, ``fact`` and ``marts``. A day with no file is
-    skipped (returns None). If an error-level data test fails, ``DataTestFailure`` is raised and the
-    published marts stay as they were. Returns the day's rows of the published wide table.
+    skipped (returns None). Failed data tests are recorded with the run. Returns the day's rows of the
+    published wide table.
     """
     day = daily._yyyymmdd(batch_date)
     promoted, skipped = daily.promote_to_bronze(spark, log, f"{root}/bronze", [day])
     if skipped:
         return None
-    daily.silver_daily_job(spark, log, f"{root}/silver", day, threshold)
+    daily.write_silver_day(spark, promoted, f"{root}/silver", day, threshold)
     daily.history_daily_load(spark, f"{root}/silver", f"{root}/history", [day])
     history = tables.read_days(spark, f"{root}/history", SILVER_SCHEMA)
     clean = staging.clean_logs(staging.staged_logs(history))

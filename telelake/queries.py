@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telelake.functions import rules as R
 from telelake.operators import checks, enrich, marts, profile, reports, silver, staging, star
+from telelake.session import stored
 from telelake.sources import exports
 
 # ---- layers -------------------------------------------------------------------------------
@@ -46,12 +47,12 @@ def history_of(spark: SparkSession, tables_dir: str, threshold: int = R.DEFAULT_
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """Compute a layer once and cut its lineage (reliable checkpoint in the shared folder).
+    """Compute a layer once and cut its lineage (a table in the shared folder).
 
     Used when one query reads the same layer from several branches (data tests, reconciliation,
     the wide table), so the silver pipeline runs once per query rather than once per branch.
     """
-    return df.checkpoint(eager=True)
+    return stored(df, "layer")
 
 
 def staged_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,16 +183,15 @@ def star_of(history: DataFrame, enriched: DataFrame) -> dict[str, DataFrame]:
 
 
 def wide_viewing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact rows with date, device, app and contract attributes; joins sized by adaptive execution."""
+    """Fact rows with date, device, app and contract attributes; small dimensions are broadcast."""
     history, _, enriched = shared_layers(spark, tables_dir)
-    dims = star_of(history, enriched)
+    dims = {name: materialized(df) for name, df in star_of(history, enriched).items()}
     return star.wide_viewing_table(
         star.fact_views(enriched),
         dims["date_dimension"],
         dims["device_dimension"],
         dims["app_dimension"],
         dims["contract_dimension"],
-        check_sizes=False,
     )
 
 
@@ -417,3 +417,16 @@ def sharing_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from telelake.operators import anomaly
 
     return anomaly.sharing_anomaly_model(history_of(spark, tables_dir))
+
+
+# ---- viewing habits ------------------------------------------------------------------------
+
+
+def session_length_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions in four duration bands per day and app."""
+    return reports.session_length_buckets(clean_of(spark, tables_dir))
+
+
+def device_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices seen for the first and for the last time, per contract and week."""
+    return reports.device_churn(history_of(spark, tables_dir))

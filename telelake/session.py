@@ -61,6 +61,16 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/telelake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    What follows reads the table instead of computing ``df`` again, also after executors are lost.
+    """
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else return it unchanged.
 

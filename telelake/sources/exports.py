@@ -167,7 +167,7 @@ def day_lines(log: DataFrame, dates=None) -> DataFrame:
     Each date's lines come from one zone only. The chosen file list is small (one entry per
     file), so it is broadcast after a size check and the log itself is never shuffled here.
     """
-    files = checked_broadcast(chosen_files(log, dates).cache())
+    files = checked_broadcast(chosen_files(log, dates))
     lines = log.join(files, "source_file")
     return lines.select(
         F.date_format("file_date", "yyyyMMdd").alias("batch_date"),

@@ -48,7 +48,11 @@ def day_filter(dates) -> F.Column:
 def read_days(spark: SparkSession, root: str, schema: StructType, dates=None, fmt: str = "parquet") -> DataFrame:
     """Read a day-partitioned table with its declared schema; ``dates`` prunes partitions."""
     full = StructType(list(schema.fields) + [StructField(c, StringType()) for c in PARTITION_COLUMNS])
-    df = spark.read.schema(full).format(fmt).load(root)
+    reader = spark.read.schema(full).format(fmt)
+    if fmt == "json":
+        # the lines' own column _corrupt_record is data here, not where the reader reports its errors
+        reader = reader.option("columnNameOfCorruptRecord", "_unreadable_here")
+    df = reader.load(root)
     if dates is not None:
         df = df.filter(day_filter(list(dates)))
     return df.select(*[f.name for f in schema.fields])

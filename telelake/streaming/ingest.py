@@ -1,18 +1,17 @@
 """Continuous ingest of export files into silver and the daily app views mart.
 
-Files are read as a stream (``maxFilesPerTrigger`` keeps arrival order). Each micro-batch:
+Each micro-batch, whatever files or parts of files it holds:
 
-1. stores the lines of the files that arrived in a line store partitioned by file date and file
-   id; rewriting a file's partition makes a replayed batch harmless;
-2. rebuilds the silver rows of every date the batch touched from all stored files of those dates,
+1. stores its lines in a line store partitioned by file date and batch; replaying a batch replaces
+   its own lines only;
+2. rebuilds the silver rows of every date the batch touched from all stored lines of those dates,
    with the day-line rule (a landing delivery wins over bronze), and replaces those date
    partitions in silver;
 3. optionally recomputes the daily app views of those dates from the new silver rows and replaces
    them in the mart.
 
 Progress lives in the checkpoint folder, so a restarted stream resumes with the next unprocessed
-file and ends with the same rows as an uninterrupted one: the final silver equals a backfill of
-every date.
+file. The final silver equals a backfill of every date, in whatever order and grouping lines arrive.
 """
 
 from __future__ import annotations
@@ -27,17 +26,17 @@ from telelake.schemas import SILVER_SCHEMA, VIEWING_LOG_SCHEMA
 from telelake.sources import exports, tables
 
 
-def _store_lines(batch: DataFrame, store_root: str) -> list[str]:
+def _store_lines(batch: DataFrame, store_root: str, batch_id: int) -> list[str]:
     dated = batch.withColumn("file_day", F.date_format(exports.file_date(F.col("source_file")), "yyyyMMdd")).filter(
         F.col("file_day").isNotNull()
     )
     days = sorted(r[0] for r in dated.select("file_day").distinct().collect())
     if days:
         (
-            dated.withColumn("file_id", F.md5("source_file"))
+            dated.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_day", "file_id")
+            .partitionBy("file_day", "batch_id")
             .parquet(store_root)
         )
     return days
@@ -47,7 +46,7 @@ def _stored_lines(spark: SparkSession, store_root: str, days: list[str]) -> Data
     from pyspark.sql.types import StringType, StructField, StructType
 
     schema = StructType(
-        list(VIEWING_LOG_SCHEMA.fields) + [StructField("file_day", StringType()), StructField("file_id", StringType())]
+        list(VIEWING_LOG_SCHEMA.fields) + [StructField("file_day", StringType()), StructField("batch_id", StringType())]
     )
     return (
         spark.read.schema(schema)
@@ -60,12 +59,15 @@ def _stored_lines(spark: SparkSession, store_root: str, days: list[str]) -> Data
 def process_batch(
     spark: SparkSession,
     batch: DataFrame,
+    batch_id: int,
     root: str,
     threshold: int = R.DEFAULT_DEVICE_THRESHOLD,
     with_mart: bool = False,
 ) -> None:
-    """Apply one micro-batch of arrived files to the line store, silver and (optionally) the mart."""
-    days = _store_lines(batch, f"{root}/lines")
+    """Apply one micro-batch of arrived lines to the line store, silver and (optionally) the mart."""
+    batch = batch.persist()  # read for its days and again to be stored
+    days = _store_lines(batch, f"{root}/lines", batch_id)
+    batch.unpersist()
     if not days:
         return
     lines = exports.day_lines(_stored_lines(spark, f"{root}/lines", days), days)
@@ -91,9 +93,9 @@ def start_ingest(
     with_mart: bool = False,
 ) -> StreamingQuery:
     """Start the ingest stream over Parquet export files (viewing log schema) landing in ``source_dir``."""
-    stream = spark.readStream.schema(VIEWING_LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
+    stream = spark.readStream.schema(VIEWING_LOG_SCHEMA).parquet(source_dir)
     return (
-        stream.writeStream.foreachBatch(lambda batch, _epoch: process_batch(spark, batch, root, threshold, with_mart))
+        stream.writeStream.foreachBatch(lambda batch, number: process_batch(spark, batch, number, root, threshold, with_mart))
         .option("checkpointLocation", checkpoint)
         .start()
     )

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from telelake import queries as Q
+from telelake.operators import marts as app_views
+from telelake.operators import silver, staging
 from telelake.plans import daily, jobs, marts
-from telelake.schemas import SILVER_SCHEMA
-from telelake.session import new_workspace
+from telelake.schemas import SILVER_SCHEMA, VIEWING_LOG_SCHEMA
+from telelake.session import new_workspace, stored
 from telelake.sources import exports, tables
+from telelake.streaming import ingest
 from tests.compare import normalize
 
+FACT = (
+    "fact_view_key string, contract_key string, app_key string, device_key string, "
+    "date_key int, total_duration_seconds long, total_duration_minutes double, duration_seconds long"
+)
+
 
 def test_select_daily_files(spark, tables_dir):
     picked = jobs.select_daily_files(spark, tables_dir).collect()
@@ -80,20 +90,65 @@ def test_promote_keeps_one_zone_per_day(spark, tables_dir):
     assert promoted.count() == Q.day_lines_of(spark, tables_dir).filter("batch_date = '20251107'").count()
 
 
-def test_mart_refresh_refuses_to_publish_on_failed_tests(spark, tables_dir):
+def test_mart_refresh_publishes_and_records_failed_tests(spark, tables_dir):
     root = new_workspace(spark, "test-marts")
-    history = Q.history_of(spark, tables_dir)
+    history = stored(Q.history_of(spark, tables_dir), "test-history")
     segments = Q.lookup(spark, tables_dir, "app_segments")
     oui = Q.lookup(spark, tables_dir, "oui_lookup")
-    clean_history = history.filter(F.col("app_name").isNotNull() & F.col("app_name").isin("CHANNEL", "VOD"))
-    clean_history = clean_history.dropDuplicates(["event_id"])
-    counts = {r.table_name: r.row_count for r in marts.mart_refresh_job(spark, clean_history, segments, oui, root).collect()}
+    counts = {r.table_name: r.row_count for r in marts.mart_refresh_job(spark, history, segments, oui, root).collect()}
     assert counts["wide_viewing_table"] == counts["fact_views"] == counts["enriched_logs"]
-    assert marts.published_tables(spark, root)
-    dirty_root = new_workspace(spark, "test-marts-dirty")
-    with pytest.raises(marts.DataTestFailure):
-        marts.mart_refresh_job(spark, history, segments, oui, dirty_root)
-    assert marts.published_tables(spark, dirty_root) == {}
+    results = spark.read.parquet(f"{root}/test_results").collect()
+    assert len(results) == 25
+    failed = {r.check_name for r in results if r.status == "fail"}
+    assert "not_null_clean_logs_app_name" in failed and all(r.run_failed for r in results)
+    first = marts.published_tables(spark, root)
+    marts.mart_refresh_job(spark, history.limit(0), segments, oui, root)
+    assert marts.published_tables(spark, root) != first
+    assert marts.read_published(spark, root, "fact_views").count() == 0
+
+
+def test_a_new_day_is_seen_in_the_same_session(spark):
+    folder = f"{new_workspace(spark, 'test-arrivals')}/viewing_log.parquet"
+    row = ("history", "channel", "aaaaaaaaaaaaaaaaaaaa", 0.0, ("TLH00004812", "AABBCCDDEEFF", "60", "CHANNEL"), None)
+    for day in ("20251101", "20251102"):
+        line = (f"landing/{day}.json", dt.datetime(2025, 11, 3), *row)
+        spark.createDataFrame([line], VIEWING_LOG_SCHEMA).write.mode("append").parquet(folder)
+        lines = exports.day_lines(spark.read.schema(VIEWING_LOG_SCHEMA).parquet(folder))
+        assert max(r.batch_date for r in lines.collect()) == day
+
+
+def test_bronze_keeps_every_column_of_corrupt_lines(spark):
+    lines = [
+        ("landing/20251101.json", dt.datetime(2025, 11, 3), "history", "vod", "a" * 20, 0.0, ("TLH00004812", None, "60", "VOD"), None),
+        ("landing/20251101.json", dt.datetime(2025, 11, 3), None, None, None, None, None, '{"_id": "cut off for the test'),
+    ]
+    log = spark.createDataFrame(lines, VIEWING_LOG_SCHEMA)
+    promoted, _ = daily.promote_to_bronze(spark, log, f"{new_workspace(spark, 'test-corrupt')}/bronze")
+    expected = exports.day_lines(log)
+    assert normalize(promoted.select(expected.columns).collect()) == normalize(expected.collect())
+
+
+def test_upsert_empties_a_day_that_loses_its_last_row(spark):
+    root = new_workspace(spark, "test-upsert")
+    fact = lambda *rows: spark.createDataFrame([(key, "c", "a", "d", day, 60, 1.0, 60) for key, day in rows], FACT)
+    fact(("x", 20251101), ("y", 20251102)).write.partitionBy("date_key").parquet(f"{root}/fact")
+    merged = marts.upsert_fact_day(spark, f"{root}/fact", fact(("x", 20251103)), f"{root}/staging")
+    assert sorted((r.fact_view_key, r.date_key) for r in merged.collect()) == [("x", 20251103), ("y", 20251102)]
+
+
+def test_lines_of_one_file_may_arrive_apart(spark, tables_dir):
+    root = new_workspace(spark, "test-stream")
+    log = Q.log_of(spark, tables_dir).filter("source_file like '%2025110_.json'")
+    for part in (1, 0):
+        log.filter(F.pmod(F.xxhash64("_id"), F.lit(2)) == part).repartition(3).write.mode("append").parquet(f"{root}/drops")
+        query = ingest.start_ingest(spark, f"{root}/drops", root, f"{root}/checkpoint", with_mart=True)
+        query.processAllAvailable()
+        query.stop()
+    expected = stored(silver.bronze_to_silver(exports.day_lines(log)), "expected")
+    assert normalize(ingest.read_silver(spark, root).collect()) == normalize(expected.collect())
+    views = app_views.daily_app_views(staging.clean_logs(staging.staged_logs(expected)))
+    got = ingest.read_daily_app_views(spark, root)
+    assert normalize(got.collect()) == normalize(views.select(got.columns).collect())
 
 
 def test_oui_lookup_csv_round_trip(spark, tables_dir):
