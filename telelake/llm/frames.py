@@ -1,4 +1,4 @@
-"""Helpers that the corpus operators share: intermediate tables, size-checked settings and word splitting."""
+"""Helpers that the corpus operators share: intermediate tables, bounded tables of counts and word splitting."""
 
 from __future__ import annotations
 
@@ -8,17 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telelake.session import new_workspace
+from telelake.session import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the cluster's shared folder and read it back.
-
-    What follows reads the table instead of computing ``df`` again, also after executors are lost.
-    """
-    path = new_workspace(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["most_frequent", "split_words", "stored", "text_bytes", "unused_name"]
 
 
 def split_words(texts: pa.Array, end: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:

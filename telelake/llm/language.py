@@ -154,12 +154,15 @@ def _curve(lead: np.ndarray, right: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def fitted(docs: DataFrame) -> LanguageModels:
-    """Models of all languages in ``lang``, from all rows of ``docs`` (text, lang); nulls in either teach nothing."""
+def fitted(docs: DataFrame) -> LanguageModels | None:
+    """Models of all languages in ``lang``, from all rows of ``docs`` (text, lang); nulls in either teach nothing.
+
+    Without any such row there are no models.
+    """
     docs = docs.filter("text is not null and lang is not null").select("text", "lang")
     languages = [r["lang"] for r in docs.select("lang").distinct().orderBy("lang").collect()]
     if not languages:
-        raise ValueError("no text with a language to learn from")
+        return None
     names = [f"n{j}" for j in range(len(languages))]
     back = F.xxhash64("text") % KEPT_BACK == 0
 
@@ -193,11 +196,14 @@ def fitted(docs: DataFrame) -> LanguageModels:
     return models
 
 
-def identified(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def identified(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
     """Language of each text: id, lang_pred, score (chance of being right) and reliable (score of ``REJECT`` or more).
 
-    ``docs`` has id (long) and text. Null texts and those without a letter get ``und`` and 0.
+    ``docs`` has id (long) and text. Null texts and those without a letter get ``und`` and 0,
+    as do all texts without models.
     """
+    if models is None:
+        return docs.select("id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("reliable"))
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -229,6 +229,6 @@ def without_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id",
 
     @F.pandas_udf("string")
     def cut(texts, cuts):
-        return texts.combine(cuts, lambda t, c: remaining(t.encode(), c).decode("utf-8", "ignore"))
+        return texts.combine(cuts, lambda t, c: None if t is None else remaining(t.encode(), c).decode("utf-8", "ignore"))
 
     return joined.withColumn(text_col, F.when(F.col(name).isNull(), F.col(text_col)).otherwise(cut(text_col, name))).drop(name)

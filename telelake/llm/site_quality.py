@@ -116,12 +116,15 @@ def _marked(text: np.ndarray, code: np.ndarray, words: list[str], marks: list[st
     return np.bincount(text[is_mark[code]], minlength=n) if len(code) else np.zeros(n, np.int64)
 
 
-def fitted(docs: DataFrame, labels: DataFrame) -> TextClassifier:
-    """The text classifier, from ``docs`` (id, text) and ``labels`` (id, quality, toxic). Rows with a null label teach nothing."""
+def fitted(docs: DataFrame, labels: DataFrame) -> TextClassifier | None:
+    """The text classifier, from ``docs`` (id, text) and ``labels`` (id, quality, toxic). Rows with a null label teach nothing.
+
+    Without labelled texts there is no classifier.
+    """
     sample = labels.filter("id is not null and quality is not null and toxic is not null").orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
     rows = docs.join(F.broadcast(sample), "id").filter("text is not null").select("text", "quality", "toxic").toArrow()
     if not len(rows):
-        raise ValueError("no labelled text to learn from")
+        return None
     poor = 1 - np.clip(rows["quality"].to_numpy(), 0, 1)
     return TextClassifier.of(rows["text"].combine_chunks(), poor, np.clip(rows["toxic"].to_numpy(), 0, 1))
 
@@ -142,17 +145,18 @@ def _strength(level: DataFrame, mean: Column) -> float:
     return min(max(noise / level.count() / real, 1.0), 1e6)
 
 
-def scored(docs: DataFrame, model: TextClassifier) -> DataFrame:
+def scored(docs: DataFrame, model: TextClassifier | None) -> DataFrame:
     """Chance that each document is to be rejected.
 
     ``docs`` has id, text, host and path. Returns id, text_chance (from the text alone), site_chance (of its path) and
     chance (of both). Null hosts and paths are groups of their own; a null or empty text is judged as a text without words.
+    Without a classifier nothing speaks against any document.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chance = pa.array(shared.value.chance(batch["text"]))
+            chance = pa.array(shared.value.chance(batch["text"]) if shared.value else np.zeros(len(batch)))
             yield pa.record_batch({"id": batch["id"], "host": batch["host"], "path": batch["path"], "text_chance": chance})
 
     texts = docs.select("id", "text", F.coalesce("host", F.lit("")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
