@@ -3,10 +3,11 @@
 A signature has ``CHUNKS`` times ``WIDTH`` values of 16 bits, each equal for two sets with the chance of their
 similarity. Two signatures that differ in fewer than 2 * ``CHUNKS`` places have, by the pigeonhole principle, a chunk with
 at most one difference. So each chunk is looked up once for each place left out, and no such pair is missed. At a
-similarity of 0.8, about 9 of 44 values differ, and 22 or more do in 1 pair of 100,000.
+similarity of 0.8, 13 of 65 values differ on average, and 26 or more do in about 1 pair of 10,000.
 
-Equal sets are one node. Of the sets that share a key, each is compared with the smallest first, which joins
-large groups of copies by as many links as members. Only sets whose groups are still apart are then compared one by one.
+Equal sets are one node. The sets that share a key are first compared with one of them, another in each of ``ROUNDS``
+rounds, which joins large groups of copies by few links for each member. Only sets whose groups are still apart are then
+compared one by one.
 Every link is confirmed on the full sets.
 """
 
@@ -25,9 +26,10 @@ from pyspark.sql.types import IntegerType
 from telelake.llm.components import smallest_reachable
 from telelake.llm.frames import split_words, stored, unused_name
 
-CHUNKS = 11
-WIDTH = 4
+CHUNKS = 13
+WIDTH = 5
 VALUES = CHUNKS * WIDTH
+ROUNDS = 2
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -129,6 +131,14 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     return pairs.filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def _still_apart(keys: DataFrame, groups: DataFrame) -> DataFrame:
+    """``keys`` (key, id, component) with the components of ``groups``, without keys whose sets are all in one."""
+    placed = keys.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    placed = stored(placed.select("key", "id", F.coalesce("component", "id").alias("component")), "placed-keys")
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    return stored(placed.join(apart.select("key"), "key"), "keys-apart")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a similarity of at least ``percent``, directly or through others.
 
@@ -141,20 +151,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = stored(sets, "sets")
     nodes = signed.join(sets.select(F.col("first").alias("id")), "id", "left_semi")
     keys = _keys(nodes)
-    shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).filter("a != last").select("key", "a")
-    keys = stored(keys.join(shared, "key"), "shared-keys")
-
-    to_first = keys.select("a", F.col("id").alias("b")).filter("a != b").distinct()
-    links = stored(_confirmed(_close(to_first, nodes), docs, words, percent), "links")
-    groups = smallest_reachable(links)
-
-    placed = keys.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    placed = stored(placed.select("key", "id", F.coalesce("component", "id").alias("component")), "placed-keys")
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
-    apart = stored(placed.join(apart, "key"), "keys-apart")
+    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low != high").select("key")
+    apart = stored(keys.join(shared, "key").select("key", "id", F.col("id").alias("component")), "shared-keys")
+
+    links = None
+    for number in range(ROUNDS):
+        order = F.struct(F.xxhash64("id", F.lit(number)), "id", "component")
+        pivots = apart.groupBy("key").agg(F.min(order).alias("pivot")).select("key", F.col("pivot.id").alias("a"), F.col("pivot.component").alias("in_a"))
+        pairs = apart.join(pivots, "key").filter("component != in_a").select("a", F.col("id").alias("b")).distinct()
+        found = _confirmed(_close(pairs, nodes), docs, words, percent)
+        links = stored(found if links is None else links.union(found), "links")
+        apart = _still_apart(apart, smallest_reachable(links))
     left, right = (apart.select("key", F.col("id").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
     across = left.join(right, "key").filter("in_a < in_b").select("a", "b").distinct()
-    across = across.join(to_first, ["a", "b"], "left_anti")
     more = _confirmed(_close(across, nodes), docs, words, percent)
     groups = smallest_reachable(links.union(more))
 
