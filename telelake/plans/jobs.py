@@ -7,7 +7,6 @@ under ``spark.checkpoint.dir`` and returns what the job wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from telelake import queries as Q
 from telelake.operators import profile
