@@ -1,11 +1,12 @@
 """Byte-level BPE as a finite-state transducer, and its inverse as a stream decoder.
 
 Encoding relies on a property of merge tables: a series of tokens is the encoding of its text exactly if each pair of
-neighbours is, taken alone, the encoding of its own text. Every prefix of a piece therefore has one last token, and
-the encoding grows byte by byte. A state of the transducer holds the places where a later token can still begin,
-with the tokens that lead to each. Tokens on which all these places agree are emitted; a place is open for no longer
-than the longest token, which bounds the lookahead. States and transitions are made when first needed, and kept up to
-``MAX_STATES``; then the table starts anew, as the states can always be made again.
+neighbours is, taken alone, the encoding of its own text. Every prefix of a piece therefore has one last token, which is
+the token that ends there and stays apart from the last token of what precedes it.
+
+A state of the transducer is the longest end of the bytes read that begins some token. It says which tokens can end
+here and how far back a later token can still begin, which bounds the lookahead: tokens are emitted once the last tokens
+of all those places lead back to them. States, transitions and pairs of tokens are worked out when first needed.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import base64
 import codecs
 import gc
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -22,9 +24,12 @@ from pyspark.sql import DataFrame
 
 #: The pieces of a text that are encoded separately: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
-MAX_PIECES = 300_000
-MAX_PAIRS = 300_000
+#: Most transitions, pieces and pairs of tokens that are remembered; beyond that, they are worked out again.
+MAX_MOVES = 1_000_000
+MAX_PIECES = 600_000
+MAX_PAIRS = 1_000_000
+#: Bytes of a piece after which tokens are emitted.
+WINDOW = 4096
 #: Pieces longer than this aren't remembered.
 LONG = 40
 #: Rows of a batch whose tokens are in memory at the same time.
@@ -36,23 +41,37 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+class Pieces(dict[str, tuple[int, ...]]):
+    """The tokens of pieces, which are encoded when first asked for."""
+
+    def __init__(self, transducer: Transducer):
+        self.transducer = transducer
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = tuple(self.transducer.encode_piece(piece.encode("utf-8", "replace")))
+        if len(piece) <= LONG:
+            if len(self) >= MAX_PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         if missing := [b for b in range(256) if bytes([b]) not in ranks]:
             raise ValueError(f"{len(missing)} single bytes have no token")
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
-        self.begins = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.begins = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
         self.split = regex.compile(PATTERN)
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        # A state: the bytes since the first open place, and for each open place its offset and the tokens that lead
-        # to it. The first of these tokens has been emitted and is kept as the neighbour of the next one.
-        start = (b"", ((0, (-1,)),))
-        self.states, self.numbers, self.moves = [start], {start: 0}, {}
+        self.pieces = Pieces(self)
+        #: Whether two tokens stay apart when their text is encoded.
+        self.pairs: dict[int, bool] = {}
+        #: The bytes of each state, and the tokens that end there with their lengths.
+        self.states: list[bytes] = [b""]
+        self.ends: list[list[tuple[int, int]]] = [[]]
+        self.numbers: dict[bytes, int] = {}
+        self.moves: dict[int, int] = {}
 
     def _merge(self, data: bytes) -> list[int]:
         """Plain BPE of a short string: merge the neighbours of lowest rank until none can be merged."""
@@ -70,78 +89,67 @@ class Transducer:
         return [self.ranks[part] for part in parts]
 
     def _fits(self, left: int, right: int) -> bool:
-        """Whether the two tokens stay apart when their text is encoded."""
-        if left < 0:
-            return True
-        if (known := self.pairs.get((left, right))) is None:
-            if len(self.pairs) >= MAX_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self._merge(self.tokens[left] + self.tokens[right]) == [left, right]
-        return known
-
-    def _move(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        tail, places = self.states[number]
-        tail += bytes([byte])
-        end, still = None, []
-        for place in places:
-            offset, path = place
-            since = tail[offset:]
-            if end is None and (token := self.ranks.get(since)) is not None and self._fits(path[-1], token):
-                end = (len(tail), (*path, token))
-            if since in self.begins:
-                still.append(place)
-        if end is None:
-            raise ValueError("the ranks aren't those of a merge table")
-        still.append(end)
-        first, path = still[0]
-        shared, shortest = 1, min(len(p) for _, p in still) if len(path) > 1 else 1
-        while shared < shortest and all(p[shared] == path[shared] for _, p in still):
-            shared += 1
-        emitted = path[1:shared]
-        state = (tail[first:], tuple([(o - first, p[shared - 1 :]) for o, p in still]) if first or shared > 1 else tuple(still))
-        if (to := self.numbers.get(state)) is None:
-            to = self.numbers[state] = len(self.states)
-            self.states.append(state)
-        self.moves[number << 8 | byte] = to, emitted
-        return to, emitted
+        if len(self.pairs) >= MAX_PAIRS:
+            self.pairs.clear()
+        fit = left < 0 or self._merge(self.tokens[left] + self.tokens[right]) == [left, right]
+        self.pairs[left << 32 | right] = fit
+        return fit
+
+    def _move(self, state: int, byte: int) -> int:
+        tail = self.states[state] + bytes([byte])
+        while tail not in self.begins:
+            tail = tail[1:]
+        if (to := self.numbers.get(tail)) is None:
+            to = self.numbers[tail] = len(self.states)
+            self.states.append(tail)
+            ends = (tail[n:] for n in range(len(tail)))
+            self.ends.append([(self.ranks[end], len(end)) for end in ends if end in self.ranks])
+        if len(self.moves) >= MAX_MOVES:
+            self.moves.clear()
+        self.moves[state << 8 | byte] = to
+        return to
+
+    def _settled(self, last: list[int], state: int) -> int:
+        """The latest place that the encoding passes through, whatever follows."""
+        places = set(range(len(last) - 1 - len(self.states[state]), len(last)))
+        while len(places) > 1:
+            place = max(places)
+            places.remove(place)
+            places.add(place - len(self.tokens[last[place]]))
+        return places.pop()
+
+    def _tokens_to(self, last: list[int], place: int) -> list[int]:
+        ids = []
+        while place:
+            ids.append(last[place])
+            place -= len(self.tokens[last[place]])
+        return ids[::-1]
 
     def encode_piece(self, data: bytes) -> list[int]:
         ids: list[int] = []
-        state, moves = 0, self.moves
-        for byte in data[:-1]:
-            state, emitted = moves.get(state << 8 | byte) or self._move(state, byte)
-            if emitted:
-                ids += emitted
-            if len(self.states) > MAX_STATES:
-                now = self.states[state]
-                self._reset()
-                moves, state = self.moves, len(self.states)
-                self.states.append(now)
-                self.numbers[now] = state
-        # the last byte needs no state of its own, only the token that it ends
-        tail, places = self.states[state]
-        tail += data[-1:]
-        for offset, path in places:
-            token = self.ranks.get(tail[offset:])
-            if token is not None and self._fits(path[-1], token):
-                return [*ids, *path[1:], token]
-        raise ValueError("the ranks aren't those of a merge table")
+        last = [-1]  # the last token of each prefix, from the latest settled place on
+        state, moves, pairs, ends = 0, self.moves.get, self.pairs.get, self.ends
+        for begin in range(0, len(data), WINDOW):
+            if begin:
+                place = self._settled(last, state)
+                ids += self._tokens_to(last, place)
+                del last[:place]
+            for byte in data[begin : begin + WINDOW]:
+                state = moves(state << 8 | byte) or self._move(state, byte)
+                for token, length in ends[state]:
+                    left = last[-length]
+                    fit = pairs(left << 32 | token)
+                    if fit or fit is None and self._fits(left, token):
+                        last.append(token)
+                        break
+                else:
+                    raise ValueError("the ranks aren't those of a merge table")
+        return ids + self._tokens_to(last, len(last) - 1)
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text, without special tokens."""
-        ids: list[int] = []
-        pieces = self.pieces
-        for match in self.split.finditer(text) if len(text) > 1 << 20 else self.split.findall(text):
-            piece = match if isinstance(match, str) else match[0]
-            known = pieces.get(piece)
-            if known is None:
-                known = tuple(self.encode_piece(piece.encode("utf-8", "replace")))
-                if len(piece) <= LONG:
-                    if len(pieces) >= MAX_PIECES:
-                        pieces.clear()
-                    pieces[piece] = known
-            ids += known
-        return ids
+        found = (match[0] for match in self.split.finditer(text)) if len(text) > 1 << 20 else self.split.findall(text)
+        return list(chain.from_iterable(map(self.pieces.__getitem__, found)))
 
     def decode(self, ids: Iterable[int], at_once: int = 4096) -> Iterator[str]:
         """The text of a stream of ids, in parts. A character whose bytes are spread over parts comes with the last one;
