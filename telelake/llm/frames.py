@@ -19,8 +19,9 @@ def split_words(texts: pa.Array, end: bool = False) -> tuple[np.ndarray, np.ndar
     Returns the number of words of each text, the words' codes in text order, and the distinct words
     that the codes point to. A null text has no words. With ``end``, each text gets one more, empty word.
     """
-    texts = pc.cast(pc.fill_null(texts, ""), pa.large_string())
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    # lower case first: that copies a slice of a larger array, which the cast would garble
+    texts = pc.cast(pc.ascii_lower(pc.fill_null(texts, "")), pa.large_string())
+    lists = pc.ascii_split_whitespace(texts)
     flat = lists.flatten()
     of_text = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False)
     if end:

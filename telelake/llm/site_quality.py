@@ -24,6 +24,8 @@ from telelake.llm.language import letters_of_words
 
 #: Labelled rows that the text classifier learns from, at most.
 SAMPLE = 10_000
+#: Labelled texts whose features are worked out together, to save memory.
+AT_ONCE = 500
 #: A word marks toxic documents if it stands in at least so many of those without another mark, and rarely in others.
 SUPPORT = 5
 PURITY = 0.9
@@ -63,7 +65,8 @@ class TextClassifier:
 
     @classmethod
     def of(cls, texts: pa.Array, poor: np.ndarray, toxic: np.ndarray) -> TextClassifier:
-        x = text_features(texts)
+        parts = [texts.slice(i, AT_ONCE) for i in range(0, len(texts), AT_ONCE)]
+        x = np.concatenate([text_features(part) for part in parts])
         mean, scale = x.mean(0), x.std(0) + 1e-6
         x = np.c_[(x - mean) / scale, np.ones(len(x))]
         w = np.zeros(x.shape[1])
@@ -73,9 +76,8 @@ class TextClassifier:
             w += np.clip(step, -2, 2)
             if np.abs(step).max() < 1e-6:
                 break
-        text, code, words = letters_of_words(texts)
-        marks = _marks(text, code, words, toxic)
-        found = _marked(text, code, words, marks, len(texts))
+        marks = _marks(texts, toxic)
+        found = np.concatenate([_marked(part, marks) for part in parts])
         # odds of being toxic without, with one and with more marks
         counts = np.stack([np.bincount(np.minimum(found[toxic == t], 2), minlength=3) for t in (1, 0)]) + np.array([[0.05], [0.5]])
         return cls(mean, scale, w, marks, counts[0] / counts[1])
@@ -84,36 +86,47 @@ class TextClassifier:
         """Chance that each text is poor or toxic."""
         x = np.c_[(text_features(texts) - self.mean) / self.scale, np.ones(len(texts))]
         good = 1 / (1 + np.exp(np.clip(x @ self.weights, -30, 30)))
-        text, code, words = letters_of_words(texts)
-        odds = self.toxic_odds[np.minimum(_marked(text, code, words, self.marks, len(texts)), 2)]
+        odds = self.toxic_odds[np.minimum(_marked(texts, self.marks), 2)]
         return 1 - good / (1 + odds)
 
 
-def _marks(text: np.ndarray, code: np.ndarray, words: list[str], toxic: np.ndarray) -> list[str]:
+def _words_of_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Text number and code of each distinct word of each text, and the words."""
+    text, code, letters = letters_of_words(texts)
+    words = pa.array(letters, pa.string()).dictionary_encode()  # the same letters come with different signs
+    width = max(len(words.dictionary), 1)
+    text, code = np.divmod(np.unique(text * width + words.indices.to_numpy()[code]), width)
+    return text, code, words.dictionary
+
+
+def _marks(texts: pa.Array, toxic: np.ndarray) -> list[str]:
     """Words that tell toxic texts from others: again and again the one in most toxic texts that have none so far."""
-    pairs = np.unique(text * max(len(words), 1) + code)
-    text, code = np.divmod(pairs, max(len(words), 1))
-    others = Counter(code[toxic[text] == 0].tolist())
-    all_toxic = Counter(code[toxic[text] == 1].tolist())
-    pure = {c for c, n in all_toxic.items() if n >= SUPPORT and n >= PURITY * (n + others[c] + 0.5)}
-    open_ = {t: set() for t in np.flatnonzero(toxic)}
-    for t, c in zip(text.tolist(), code.tolist()):
-        if c in pure and t in open_:
-            open_[t].add(c)
+    text, code, words = _words_of_texts(texts.filter(pa.array(toxic == 1)))
+    n_toxic, n_others = np.bincount(code, minlength=len(words)), np.zeros(len(words), np.int64)
+    others = texts.filter(pa.array(toxic == 0))
+    for i in range(0, len(others), AT_ONCE):
+        _, seen, theirs = _words_of_texts(others.slice(i, AT_ONCE))
+        same = pc.fill_null(pc.index_in(theirs, value_set=words), -1).to_numpy(zero_copy_only=False)[seen]
+        n_others += np.bincount(same[same >= 0], minlength=len(words))
+    telling = ((n_toxic >= SUPPORT) & (n_toxic >= PURITY * (n_toxic + n_others + 0.5)))[code]
+    open_: dict[int, set[int]] = {}
+    for t, c in zip(text[telling].tolist(), code[telling].tolist()):
+        open_.setdefault(t, set()).add(c)
     marks = []
     while open_:
         best, n = max(Counter(c for own in open_.values() for c in own).items(), key=lambda x: (x[1], -x[0]), default=(0, 0))
         if n < SUPPORT:
             break
-        marks.append(words[best])
+        marks.append(words[best].as_py())
         open_ = {t: own for t, own in open_.items() if best not in own}
     return marks
 
 
-def _marked(text: np.ndarray, code: np.ndarray, words: list[str], marks: list[str], n: int) -> np.ndarray:
+def _marked(texts: pa.Array, marks: list[str]) -> np.ndarray:
     """How often a mark stands in each text."""
+    text, code, words = letters_of_words(texts)
     is_mark = pc.is_in(pa.array(words, pa.string()), value_set=pa.array(marks, pa.string())).to_numpy(zero_copy_only=False)
-    return np.bincount(text[is_mark[code]], minlength=n) if len(code) else np.zeros(n, np.int64)
+    return np.bincount(text[is_mark[code]], minlength=len(texts)) if len(code) else np.zeros(len(texts), np.int64)
 
 
 def fitted(docs: DataFrame, labels: DataFrame) -> TextClassifier | None:
