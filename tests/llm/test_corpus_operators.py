@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telelake.llm import bpe, decontamination, language, near_duplicates, page_text, ppm, repeats, sharding, site_quality, vector_search
+from telelake.llm.frames import split_words
 
 TEXTS = "id long, text string"
 
@@ -109,6 +110,21 @@ def test_tokens_equal_the_library(spark):
         assert row.text == (row.original or "") and row.ids == library.encode_ordinary(row.text)
 
 
+def test_long_pieces_are_emitted_in_parts():
+    """Pieces far longer than the window, of bytes that tokens overlap in, against plain merging."""
+    ranks = {bytes([b]): b for b in range(256)} | {t: 256 + i for i, t in enumerate([b"ab", b"ba", b"aba", b"abab", b"aa", b"bab"])}
+    transducer = bpe.Transducer(ranks)
+    draw = random.Random(5)
+    for data in (b"a" * 9001, b"ab" * 4500, bytes(draw.choices(b"abc", k=9001))):
+        assert transducer.encode_piece(data) == transducer._merge(data)
+
+
+def test_words_of_a_slice():
+    sizes, codes, words = split_words(pa.array(["a b", "c", "D e d", "g"]).slice(2))
+    assert sizes.tolist() == [3, 1]
+    assert [words[c].as_py() for c in codes] == ["d", "e", "d", "g"]
+
+
 @pytest.mark.parametrize("n", [4, 5])
 def test_groups_of_near_copies_equal_brute_force(spark, n):
     rows = odd_texts()
