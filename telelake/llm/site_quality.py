@@ -1,7 +1,7 @@
 """Document quality from the text and from the site it comes from, by hierarchical empirical Bayes.
 
 The text gives a chance of being poor (odd signs, capitals, tables, repeated words) and one of being toxic (words that
-mark toxic documents). Both are learned from at most ``SAMPLE`` labelled rows, chosen by a hash. All documents are then
+mark toxic documents, each with the log-odds that it adds). Both are learned from at most ``SAMPLE`` labelled rows, chosen by a hash. All documents are then
 scored, and the mean chance of each host and of each path below it is drawn towards the level above, the more so the fewer
 documents it has. How strongly follows from how much hosts, and paths within hosts, really differ. A document's own odds
 are multiplied by what its path adds to the odds of the whole corpus.
@@ -9,7 +9,7 @@ are multiplied by what its path adds to the odds of the whole corpus.
 
 from __future__ import annotations
 
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,9 +26,11 @@ from telelake.llm.language import letters_of_words
 SAMPLE = 10_000
 #: Labelled texts whose features are worked out together, to save memory.
 AT_ONCE = 500
-#: A word marks toxic documents if it stands in at least so many of those without another mark, and rarely in others.
+#: A word marks toxic documents if it stands in at least so many of them, and rarely in others.
 SUPPORT = 5
 PURITY = 0.9
+#: Parts of the labelled texts; what marks are worth is learned on each part with the marks of the others.
+FOLDS = 5
 REJECT = 0.5
 #: Odds from the text alone are kept within this chance of 0 and 1.
 EDGE = 1e-4
@@ -60,36 +62,40 @@ class TextClassifier:
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
-    marks: list[str]
-    toxic_odds: np.ndarray
+    marks: pa.Array
+    mark_weights: np.ndarray
+    toxic_curve: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, poor: np.ndarray, toxic: np.ndarray) -> TextClassifier:
-        parts = [texts.slice(i, AT_ONCE) for i in range(0, len(texts), AT_ONCE)]
-        x = np.concatenate([text_features(part) for part in parts])
+        x = np.concatenate([text_features(texts.slice(i, AT_ONCE)) for i in range(0, len(texts), AT_ONCE)])
         mean, scale = x.mean(0), x.std(0) + 1e-6
-        x = np.c_[(x - mean) / scale, np.ones(len(x))]
-        w = np.zeros(x.shape[1])
-        for _ in range(100):  # logistic regression by Newton's method, with a weak pull to 0
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.eye(len(w)), x.T @ (poor - p) - w)
-            w += np.clip(step, -2, 2)
-            if np.abs(step).max() < 1e-6:
-                break
-        marks = _marks(texts, toxic)
-        found = np.concatenate([_marked(part, marks) for part in parts])
-        # odds of being toxic without, with one and with more marks
-        counts = np.stack([np.bincount(np.minimum(found[toxic == t], 2), minlength=3) for t in (1, 0)]) + np.array([[0.05], [0.5]])
-        return cls(mean, scale, w, marks, counts[0] / counts[1])
+        weights = _logistic(np.c_[(x - mean) / scale, np.ones(len(x))], poor, 1.0)
+        marks, mark_weights, unseen = _marks(texts, toxic)
+        return cls(mean, scale, weights, marks, mark_weights, _logistic(np.c_[unseen, np.ones(len(x))], toxic, 0.01))
 
     def chance(self, texts: pa.Array) -> np.ndarray:
         """Chance that each text is poor or toxic."""
         x = np.c_[(text_features(texts) - self.mean) / self.scale, np.ones(len(texts))]
         good = 1 / (1 + np.exp(np.clip(x @ self.weights, -30, 30)))
-        odds = self.toxic_odds[np.minimum(_marked(texts, self.marks), 2)]
+        text, mark = _marks_of_texts(texts, self.marks)
+        slope, offset = self.toxic_curve
+        odds = np.exp(np.clip(slope * np.bincount(text, self.mark_weights[mark], len(texts)) + offset, -30, 30))
         return 1 - good / (1 + odds)
 
 
+def _logistic(x: np.ndarray, target: np.ndarray, pull: float) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method, with a weak pull to 0."""
+    w = np.zeros(x.shape[1])
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + pull * np.eye(len(w)), x.T @ (target - p) - pull * w)
+        w += np.clip(step, -2, 2)
+        if np.abs(step).max() < 1e-6:
+            break
+    return w
+
+
 def _words_of_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Text number and code of each distinct word of each text, and the words."""
     text, code, letters = letters_of_words(texts)
@@ -99,34 +105,37 @@ def _words_of_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return text, code, words.dictionary
 
 
-def _marks(texts: pa.Array, toxic: np.ndarray) -> list[str]:
-    """Words that tell toxic texts from others: again and again the one in most toxic texts that have none so far."""
-    text, code, words = _words_of_texts(texts.filter(pa.array(toxic == 1)))
-    n_toxic, n_others = np.bincount(code, minlength=len(words)), np.zeros(len(words), np.int64)
-    others = texts.filter(pa.array(toxic == 0))
-    for i in range(0, len(others), AT_ONCE):
-        _, seen, theirs = _words_of_texts(others.slice(i, AT_ONCE))
-        same = pc.fill_null(pc.index_in(theirs, value_set=words), -1).to_numpy(zero_copy_only=False)[seen]
-        n_others += np.bincount(same[same >= 0], minlength=len(words))
-    telling = ((n_toxic >= SUPPORT) & (n_toxic >= PURITY * (n_toxic + n_others + 0.5)))[code]
-    open_: dict[int, set[int]] = {}
-    for t, c in zip(text[telling].tolist(), code[telling].tolist()):
-        open_.setdefault(t, set()).add(c)
-    marks = []
-    while open_:
-        best, n = max(Counter(c for own in open_.values() for c in own).items(), key=lambda x: (x[1], -x[0]), default=(0, 0))
-        if n < SUPPORT:
-            break
-        marks.append(words[best].as_py())
-        open_ = {t: own for t, own in open_.items() if best not in own}
-    return marks
+def _marks_of_texts(texts: pa.Array, marks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and mark number of each distinct mark of each text."""
+    text, code, words = _words_of_texts(texts)
+    mark = pc.fill_null(pc.index_in(words, value_set=marks), -1).to_numpy(zero_copy_only=False)[code]
+    return text[mark >= 0], mark[mark >= 0]
+
 
+def _marks(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words that tell toxic texts from others, and the log-odds that each adds.
 
-def _marked(texts: pa.Array, marks: list[str]) -> np.ndarray:
-    """How often a mark stands in each text."""
-    text, code, words = letters_of_words(texts)
-    is_mark = pc.is_in(pa.array(words, pa.string()), value_set=pa.array(marks, pa.string())).to_numpy(zero_copy_only=False)
-    return np.bincount(text[is_mark[code]], minlength=len(texts)) if len(code) else np.zeros(len(texts), np.int64)
+    The third array has the sum over each text's marks as if the text were new: by the marks of the other folds.
+    """
+    _, code, words = _words_of_texts(texts.filter(pa.array(toxic == 1)))
+    words = words.filter(pa.array(np.bincount(code, minlength=len(words)) >= SUPPORT))
+    parts = [_marks_of_texts(texts.slice(i, AT_ONCE), words) for i in range(0, len(texts), AT_ONCE)]
+    text = np.concatenate([part[0] + i * AT_ONCE for i, part in enumerate(parts)])
+    word = np.concatenate([part[1] for part in parts])
+    fold = np.array([zlib.crc32(t.as_py().encode()) % FOLDS for t in texts])  # copies of a text share a fold
+
+    def weights(learned: np.ndarray) -> np.ndarray:
+        """Log-odds of each word by the ``learned`` texts, 0 for those that don't tell."""
+        n_toxic, n_others = (np.bincount(word[(learned & (toxic == t))[text]], minlength=len(words)) for t in (1, 0))
+        telling = (n_toxic >= SUPPORT) & (n_toxic >= PURITY * (n_toxic + n_others + 0.5))
+        odds = (n_toxic + 0.5) / (n_others + 0.5) * (learned & (toxic == 0)).sum() / max((learned & (toxic == 1)).sum(), 1)
+        return np.where(telling, np.log(np.maximum(odds, 1)), 0)
+
+    unseen = np.zeros(len(texts))
+    for k in range(FOLDS):
+        unseen += np.where(fold == k, np.bincount(text, weights(fold != k)[word], len(texts)), 0)
+    found = weights(np.ones(len(texts), bool))
+    return words.filter(pa.array(found > 0)), found[found > 0], unseen
 
 
 def fitted(docs: DataFrame, labels: DataFrame) -> TextClassifier | None:

@@ -182,6 +182,16 @@ def test_quality_and_sites(spark):
     assert len(found) == 200 and all((r.chance >= 0.5) == (r.quality == 0 or r.toxic == 1) for r in found)
 
 
+def test_every_telling_word_counts():
+    """The insults are made up for the test. Each toxic text has the first; the new ones have only another."""
+    rng = random.Random(6)
+    toxic = np.arange(400) % 8 == 0
+    texts = [f"{words(rng, 40)} dimwit {['blockhead', 'numbskull'][i // 8 % 2]}" if t else words(rng, 40) for i, t in enumerate(toxic)]
+    model = site_quality.TextClassifier.of(pa.array(texts), np.zeros(400), toxic.astype(int))
+    new = [f"{words(rng, 20)} {word} {words(rng, 20)}" for word in ("blockhead", "numbskull", "harmless")]
+    assert (model.chance(pa.array(new)) >= 0.5).tolist() == [True, True, False]
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.integers(-50, 50, (300, 6))
