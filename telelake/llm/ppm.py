@@ -1,7 +1,7 @@
 """Document likelihood by prediction by partial matching (PPM) over bytes.
 
 The model is a trie of byte contexts with the counts of the byte that follows. A context holds up to ``ORDER``
-bytes and doesn't reach past the start of the current word. To predict a byte, the model begins at the longest
+bytes and runs over spaces into the words before. To predict a byte, the model begins at the longest
 context seen in training; where the byte never followed, it pays the escape probability (method C: as likely as
 the number of different bytes seen there) and goes on to the next shorter context, where the bytes that the longer
 one has already ruled out are excluded. Below the empty context all bytes left are equally likely.
@@ -9,9 +9,9 @@ one has already ruled out are excluded. Below the empty context all bytes left a
 Documents of different kinds, such as languages, have models of their own, and a text's likelihood is their mixture,
 weighted by the words that each learned from. The text alone decides which of them explains it.
 
-A text is a series of lower-cased words, each closed by a space, and an empty word marks its end. As contexts stay
-within a word, each distinct word of the corpus is scored once, and documents get their sums by a join. Words that
-make up at least one in ``COMMON`` of all are known to every task, so only rarer ones are shuffled.
+A text is a series of lower-cased words, each closed by a space, and one more space marks its end. What a byte adds to
+the score depends on itself and the ``ORDER`` bytes before it only. So each distinct run of these bytes is scored once.
+Texts are dealt into groups by id, and each group gets the scores of its runs by a join.
 """
 
 from __future__ import annotations
@@ -28,15 +28,14 @@ from pyspark.sql import functions as F
 from telelake.llm.frames import most_frequent, split_words, stored, text_bytes
 
 ORDER = 5
-#: Most nodes that the trie may have in a task's memory; if there are more, the rarest go first.
-MAX_NODES = 2_000_000
+#: Bytes of text in a group, and those worked on at a time.
+GROUP = 1 << 24
+AT_ONCE = 1 << 20
 #: No more than this many words can each be as frequent as one in so many.
 COMMON = 20_000
 #: Kinds of documents with fewer than one word in so many share a model.
 MAX_KINDS = 15
 SPACE = 0x20
-#: Bytes of words scored at a time.
-CHUNK = 1 << 20
 
 
 @dataclass
@@ -67,50 +66,30 @@ class Trie:
         ruled_out = np.bincount(at, np.where(found, counts[where], 0) if len(nodes) else None, len(contexts))
         return cls(nodes, counts, contexts, totals, kinds, ruled_out)
 
-    def score(self, words: pa.Array, model: int) -> np.ndarray:
-        """log10 of the probability of each word with its closing space under one of the models."""
-        data, starts = text_bytes(words)
-        out = np.zeros(len(words))
-        begin = 0
-        while begin < len(words):
-            end = max(begin + 1, int(np.searchsorted(starts, starts[begin] + CHUNK, side="right")) - 1)
-            out[begin:end] = self._score(data[starts[begin] : starts[end]], starts[begin : end + 1] - starts[begin], model)
-            begin = end
-        return out
-
-    def _score(self, data: np.ndarray, starts: np.ndarray, model: int) -> np.ndarray:
-        n = len(starts) - 1
-        sizes = np.diff(starts)
-        word = np.repeat(np.arange(n), sizes + 2)  # an opening and a closing space around each word
-        stream = np.full(len(data) + 2 * n, SPACE, np.int64)
-        opening = starts[:-1] + 2 * np.arange(n)
-        room = np.arange(len(stream)) - opening[word]
-        stream[(room > 0) & (room <= sizes[word])] = data
-        at = np.flatnonzero(room > 0)
-        context = np.zeros((ORDER + 1, len(at)), np.int64)
-        for k in range(1, ORDER + 1):
-            context[k] = context[k - 1] | stream[np.maximum(at - k, 0)] << 8 * (k - 1)
-        symbol, room, word = stream[at], room[at], word[at]
-        log_p = np.zeros(len(at))
-        open_, total_out, kinds_out = np.arange(len(at)), np.zeros(len(at)), np.zeros(len(at))
+    def score(self, runs: np.ndarray, model: int) -> np.ndarray:
+        """log10 of the probability of each run's last byte after the others under one of the models."""
+        log_p = np.zeros(len(runs))
+        open_, total_out, kinds_out = np.arange(len(runs)), np.zeros(len(runs)), np.zeros(len(runs))
         for k in range(ORDER, -1, -1):
-            able = open_[room[open_] >= k]
-            key = context[k, able] | k << 48 | model << 51
-            known, where = _find(self.contexts, key)
-            able, key, where = able[known], key[known], where[known]
+            known, where = _find(self.contexts, _context(runs[open_], k, model))
+            able, where = open_[known], where[known]
             if not len(able):
                 continue
             total, kinds = self.totals[where] - total_out[able], self.kinds[where] - kinds_out[able]
-            seen, node = _find(self.nodes, key << 8 | symbol[able])
+            seen, node = _find(self.nodes, self.contexts[where] << 8 | runs[able] & 0xFF)
             whole = total + kinds
             part = np.where(seen, self.counts[node], kinds)
             log_p[able] += np.log10(np.where(kinds > 0, part, 1) / np.where(kinds > 0, whole, 1))
             total_out[able], kinds_out[able] = self.ruled_out[where], self.kinds[where]
-            done = np.zeros(len(at), bool)
+            done = np.zeros(len(runs), bool)
             done[able[seen]] = True
             open_ = open_[~done[open_]]
         log_p[open_] -= np.log10(256 - kinds_out[open_])
-        return np.bincount(word, log_p, n)
+        return log_p
+
+
+def _context(runs: np.ndarray, length: int, model: np.ndarray | int) -> np.ndarray:
+    return runs >> 8 & (1 << 8 * length) - 1 | length << 48 | model << 51
 
 
 def _shorter(context: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -144,39 +123,76 @@ def word_counts(docs: DataFrame, models: int) -> DataFrame:
     return counts.groupBy("word").agg(*(F.sum(n).alias(n) for n in names))
 
 
-def trie_nodes(words: DataFrame, models: int) -> DataFrame:
-    """Counts of each context with the byte that follows, from the counts of words."""
+def byte_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each byte of the texts with the ``ORDER`` before it, the last one lowest; zeros stand before a text.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Yields the number of the first text of a part, the runs of the part's texts and where each text starts in them.
+    """
+    lower = pc.cast(pc.ascii_lower(pc.fill_null(texts, "")), pa.large_string())
+    joined = pc.binary_join(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(lower)), pa.scalar(" ", pa.large_string()))
+    end = pc.cast(pc.if_else(pc.equal(joined, ""), " ", "  "), pa.large_string())
+    data, starts = text_bytes(pc.binary_join_element_wise(joined, end, pa.scalar("", pa.large_string())))
+    begin = 0
+    while begin < len(texts):
+        stop = max(begin + 1, int(np.searchsorted(starts, starts[begin] + AT_ONCE, side="right")) - 1)
+        own = starts[begin : stop + 1] - starts[begin]
+        place = np.arange(own[-1]) + ORDER * np.repeat(np.arange(1, stop - begin + 1), np.diff(own))
+        stream = np.zeros(own[-1] + ORDER * (stop - begin), np.int64)
+        stream[place] = data[starts[begin] : starts[stop]]
+        runs = stream[place]
+        for k in range(1, ORDER + 1):
+            runs |= stream[place - k] << 8 * k
+        yield begin, runs, own[:-1]
+        begin = stop
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, at = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(at, counts, len(keys)).astype(np.int64)
+
+
+def run_counts(docs: DataFrame) -> DataFrame:
+    """How often each run of bytes stands in the texts of each group and model: group, run, model (-1 for none) and n."""
+
+    def count(texts: pa.Table) -> pa.Table:
+        model = pc.fill_null(texts["model"], -1).to_numpy().astype(np.int64)
+        found = []
+        for begin, runs, starts in byte_runs(texts["text"].combine_chunks()):
+            of = np.repeat(model[begin : begin + len(starts)] + 1, np.diff(np.r_[starts, len(runs)]))
+            found.append(np.unique(runs | of << 48, return_counts=True))
+        keys, n = _summed(*(np.concatenate(x) for x in zip(*found)))
+        group = np.full(len(keys), texts["group"][0].as_py(), np.int32)
+        return pa.table({"group": group, "run": keys & (1 << 48) - 1, "model": ((keys >> 48) - 1).astype(np.int32), "n": n})
+
+    return docs.select("group", "text", "model").groupBy("group").applyInArrow(count, "group int, run long, model int, n long")
+
+
+def trie_nodes(runs: np.ndarray, models: np.ndarray, counts: np.ndarray, lengths: range) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes of contexts of these lengths, and their counts."""
+    found = [_summed(_context(runs, k, models) << 8 | runs & 0xFF, counts) for k in lengths]
+    return np.concatenate([nodes for nodes, _ in found]), np.concatenate([n for _, n in found])
+
+
+def scored_runs(counts: DataFrame, models: int, max_nodes: int = 2_000_000) -> DataFrame:
+    """Each distinct run with its score under each model. Of over ``max_nodes`` nodes, the rarest are left out."""
+    scores = [f"s{m}" for m in range(models)]
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, n = trie_nodes(*(batch[c].to_numpy().astype(np.int64) for c in ("run", "model", "n")), range(ORDER + 1))
+            yield pa.record_batch({"node": nodes, "n": n})
+
+    learned = counts.filter("model >= 0").groupBy("run", "model").agg(F.sum("n").alias("n"))
+    nodes = learned.mapInArrow(expand, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
+    nodes = most_frequent(stored(nodes, "trie"), max_nodes).toArrow()
+    trie = counts.sparkSession.sparkContext.broadcast(Trie.of(nodes["node"].to_numpy(), nodes["n"].to_numpy()))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sums = [], []
-            for model in range(models):
-                known = batch.filter(pc.greater(batch[f"n{model}"], 0))
-                data, starts = text_bytes(known["word"])
-                sizes, n = np.diff(starts), len(known)
-                word = np.repeat(np.arange(n), sizes + 2)
-                stream = np.full(len(data) + 2 * n, SPACE, np.int64)
-                room = np.arange(len(stream)) - (starts[:-1] + 2 * np.arange(n))[word]
-                stream[(room > 0) & (room <= sizes[word])] = data
-                count = known[f"n{model}"].to_numpy()[word]
-                context = np.zeros(len(stream), np.int64)
-                for k in range(ORDER + 1):
-                    if k:
-                        context[k:] |= stream[:-k] << 8 * (k - 1)
-                    here = room >= max(k, 1)
-                    node, of = np.unique((context[here] | k << 48 | model << 51) << 8 | stream[here], return_inverse=True)
-                    keys.append(node)
-                    sums.append(np.bincount(of, count[here], len(node)).astype(np.int64))
-            yield pa.record_batch({"node": np.concatenate(keys), "n": np.concatenate(sums)})
-
-    return words.mapInArrow(run, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
-
-
-def fitted(words: DataFrame, models: int, max_nodes: int = MAX_NODES) -> Trie:
-    """The trie of all words. If it has over ``max_nodes`` nodes, those below the least sufficient power of two go."""
-    kept = most_frequent(stored(trie_nodes(words, models), "trie"), max_nodes).toArrow()
-    return Trie.of(kept["node"].to_numpy(), kept["n"].to_numpy())
+            runs = batch["run"].to_numpy()
+            yield pa.record_batch([runs, *(trie.value.score(runs, m).astype(np.float32) for m in range(models))], names=["run", *scores])
 
+    return counts.select("run").distinct().mapInArrow(score, "run long, " + ", ".join(f"{s} float" for s in scores))
 
 def with_models(docs: DataFrame) -> tuple[DataFrame, int]:
     """``docs`` with ``model``, the number of the model that learns from the row (null without ``train``), and their number."""
@@ -190,6 +206,26 @@ def with_models(docs: DataFrame) -> tuple[DataFrame, int]:
     return docs.withColumn("model", F.when(F.col("train"), model).cast("int")), len(kinds) + 1
 
 
+def _byte_scores(docs: DataFrame, models: int) -> DataFrame:
+    """log10 of the probability of each text's bytes under each model, as s0, s1 and so on."""
+    scores = [f"s{m}" for m in range(models)]
+    counts = stored(run_counts(docs), "byte-runs")
+    wanted = counts.select("group", "run").distinct().join(scored_runs(counts, models), "run")
+
+    def add(texts: pa.Table, scored: pa.Table) -> pa.Table:
+        order = np.argsort(scored["run"].to_numpy())
+        known, log_p = scored["run"].to_numpy()[order], [scored[s].to_numpy()[order] for s in scores]
+        sums = np.zeros((models, len(texts)))
+        for begin, runs, starts in byte_runs(texts["text"].combine_chunks()):
+            at = np.searchsorted(known, runs)
+            for m in range(models):
+                sums[m, begin : begin + len(starts)] = np.add.reduceat(log_p[m][at], starts, dtype=np.float64)
+        return pa.table([texts["id"], *sums], names=["id", *scores])
+
+    texts = docs.select("group", "id", "text").groupBy("group")
+    return texts.cogroup(wanted.groupBy("group")).applyInArrow(add, "id long, " + ", ".join(f"{s} double" for s in scores))
+
+
 def scored_documents(docs: DataFrame) -> DataFrame:
     """Likelihood of each document under models of the rows with ``train``.
 
@@ -202,23 +238,19 @@ def scored_documents(docs: DataFrame) -> DataFrame:
     docs, models = with_models(docs)
     counts = [f"n{m}" for m in range(models)]
     scores = [f"s{m}" for m in range(models)]
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    docs = docs.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(size // GROUP + 1)).cast("int"))
     words = stored(word_counts(docs, models), "words").withColumn("n", sum(F.col(c) for c in counts))
     kinds, *learned = words.agg(F.count_if(F.col("n") > 0), *(F.coalesce(F.sum(c), F.lit(0)) for c in counts)).first()
     total = sum(learned)
-    trie = spark.sparkContext.broadcast(fitted(words, models))
     weight = total + 0.5 * (kinds + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch["word"], batch["n"], *(trie.value.score(batch["word"], m) for m in range(models))], names=["word", "n", *scores])
-
-    scored = words.select("word", "n")
-    scored_schema = "word string, n long, " + ", ".join(f"{s} double" for s in scores)
-    common = scored.filter(F.col("n") * COMMON >= max(total, 1)).mapInArrow(score, scored_schema).toArrow()
-    common = spark.sparkContext.broadcast((common["word"].combine_chunks(), common["n"].to_numpy(), [common[s].to_numpy() for s in scores]))
+    words = words.select("word", "n")
+    common = words.filter(F.col("n") * COMMON >= max(total, 1)).toArrow()
+    common = spark.sparkContext.broadcast((common["word"].combine_chunks(), common["n"].to_numpy()))
 
     def per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_n, known_scores = common.value
+        known, known_n = common.value
         known = pc.cast(known, pa.large_string())
         for batch in batches:
             sizes, codes, words = split_words(batch["text"], end=True)
@@ -239,25 +271,20 @@ def scored_documents(docs: DataFrame) -> DataFrame:
                     np.r_[np.zeros(len(batch), np.int64), n],
                     add(None).astype(np.int64),
                     add(np.log10((known_n[which] + 0.5) / weight)),
-                    *(add(s[which]) for s in known_scores),
                 ],
-                names=["id", "word", "times", "tokens", "base", *(f"sum_{s}" for s in scores)],
+                names=["id", "word", "times", "tokens", "base"],
             )
 
-    parts = docs.select("id", "text").mapInArrow(
-        per_document, "id long, word string, times long, tokens long, base double, " + ", ".join(f"sum_{s} double" for s in scores)
-    )
-    rare = scored.filter(F.col("n") * COMMON < max(total, 1)).mapInArrow(score, scored_schema)
-    sums = (
-        parts.join(rare, "word", "left")
-        .groupBy("id")
-        .agg(
-            F.sum(F.col("tokens") + F.col("times")).alias("n_tokens"),
-            F.sum(F.col("tokens") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base") + F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(weight))).alias("base_score"),
-            *(F.sum(F.col(f"sum_{s}") + F.col("times") * F.coalesce(s, F.lit(0.0))).alias(s) for s in scores),
-        )
+    parts = docs.select("id", "text").mapInArrow(per_document, "id long, word string, times long, tokens long, base double")
+    rare = words.filter(F.col("n") * COMMON < max(total, 1))
+    by_word = parts.join(rare, "word", "left").select(
+        "id",
+        (F.col("tokens") + F.col("times")).alias("n_tokens"),
+        (F.col("tokens") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
+        (F.col("base") + F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(weight))).alias("base_score"),
     )
+    sums = by_word.unionByName(_byte_scores(docs, models), allowMissingColumns=True)
+    sums = sums.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", *scores)))
     shares = [(s, n / total) for s, n in zip(scores, learned) if n] or [(scores[0], 1.0)]
     best = F.greatest(*(F.col(s) for s, _ in shares), F.lit(float("-inf")))
     mixed = best + F.log10(sum(F.pow(F.lit(10.0), F.col(s) - best) * share for s, share in shares))

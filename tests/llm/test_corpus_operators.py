@@ -76,10 +76,17 @@ def test_likelihood(spark):
 def test_the_byte_model_is_a_distribution():
     context = (ord(" ") | 1 << 48) << 8
     trie = ppm.Trie.of(np.array([ord("a"), ord("b"), ord(" "), context | ord("a")]), np.array([5, 3, 4, 2]))
-    one_byte = pa.array([bytes([b]) for b in range(256)], pa.binary())
-    after_it = np.array([trie.score(pa.array([b""], pa.binary()), 0)[0]])
-    first = 10 ** trie.score(one_byte, 0)
-    assert 0 < first.sum() < 1 and first.argmax() == ord("a") and after_it[0] < 0
+    for before in (ord(" "), ord("b"), 0):
+        chances = 10 ** trie.score(before << 8 | np.arange(256), 0)
+        assert math.isclose(chances.sum(), 1) and chances.min() > 0 and chances.argmax() == ord("a")
+
+
+def test_likelihood_depends_on_the_order_of_words(spark):
+    rng = random.Random(9)
+    line = "the cat sat on a mat and then it went to sleep by our old fire"
+    rows = [(i, line, None, True) for i in range(20)] + [(50, line, None, False), (51, " ".join(rng.sample(line.split(), 16)), None, False)]
+    scored = {r.id: r for r in ppm.scored_documents(spark.createDataFrame(rows, TEXTS + ", kind string, train boolean")).collect()}
+    assert math.isclose(scored[50].base_score, scored[51].base_score) and scored[50].score > scored[51].score + 5
 
 
 def test_languages_of_unseen_texts(spark):
