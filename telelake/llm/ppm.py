@@ -11,7 +11,8 @@ weighted by the words that each learned from. The text alone decides which of th
 
 A text is a series of lower-cased words, each closed by a space, and one more space marks its end. What a byte adds to
 the score depends on itself and the ``ORDER`` bytes before it only. So each distinct run of these bytes is scored once.
-Texts are dealt into groups by id, and each group gets the scores of its runs by a join.
+Texts are dealt into groups by id, and each group gets the scores of its runs by a join. The trie is never in one place:
+long contexts are dealt by their last bytes, and only those of up to ``SHORT`` bytes are known to every task.
 """
 
 from __future__ import annotations
@@ -25,12 +26,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telelake.llm.frames import most_frequent, split_words, stored, text_bytes
+from telelake.llm.frames import split_words, stored, text_bytes
 
 ORDER = 5
+#: Contexts of up to so many bytes are known to every task; how many there can be doesn't depend on the corpus.
+SHORT = 2
 #: Bytes of text in a group, and those worked on at a time.
 GROUP = 1 << 24
 AT_ONCE = 1 << 20
+#: Runs of bytes scored at a time, at least; contexts with the same last bytes stay together.
+BLOCK = 1 << 18
 #: No more than this many words can each be as frequent as one in so many.
 COMMON = 20_000
 #: Kinds of documents with fewer than one word in so many share a model.
@@ -173,26 +178,42 @@ def trie_nodes(runs: np.ndarray, models: np.ndarray, counts: np.ndarray, lengths
     return np.concatenate([nodes for nodes, _ in found]), np.concatenate([n for _, n in found])
 
 
-def scored_runs(counts: DataFrame, models: int, max_nodes: int = 2_000_000) -> DataFrame:
-    """Each distinct run with its score under each model. Of over ``max_nodes`` nodes, the rarest are left out."""
+def _whole_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``ending`` in tables of ``BLOCK`` rows or more, each ending in one of them."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= BLOCK and held[0]["ending"][0] != batch["ending"][-1]:
+            rows = pa.Table.from_batches(held)
+            whole = int(np.searchsorted(rows["ending"].to_numpy(), batch["ending"][-1].as_py()))
+            yield rows[:whole]
+            held = rows[whole:].to_batches()
+            size -= whole
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def scored_runs(counts: DataFrame, models: int) -> DataFrame:
+    """Each distinct run with its score under each model."""
     scores = [f"s{m}" for m in range(models)]
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, n = trie_nodes(*(batch[c].to_numpy().astype(np.int64) for c in ("run", "model", "n")), range(ORDER + 1))
-            yield pa.record_batch({"node": nodes, "n": n})
-
-    learned = counts.filter("model >= 0").groupBy("run", "model").agg(F.sum("n").alias("n"))
-    nodes = learned.mapInArrow(expand, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
-    nodes = most_frequent(stored(nodes, "trie"), max_nodes).toArrow()
-    trie = counts.sparkSession.sparkContext.broadcast(Trie.of(nodes["node"].to_numpy(), nodes["n"].to_numpy()))
+    counts = counts.groupBy("run", "model").agg(F.sum("n").alias("n"))
+    arrays = lambda rows: [rows[c].to_numpy().astype(np.int64) for c in ("run", "model", "n")]
+    short = F.col("run").bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+    learned = counts.filter("model >= 0").groupBy(short.alias("run"), "model").agg(F.sum("n").alias("n")).toArrow()
+    known = counts.sparkSession.sparkContext.broadcast(trie_nodes(*arrays(learned), range(SHORT + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = batch["run"].to_numpy()
-            yield pa.record_batch([runs, *(trie.value.score(runs, m).astype(np.float32) for m in range(models))], names=["run", *scores])
-
-    return counts.select("run").distinct().mapInArrow(score, "run long, " + ", ".join(f"{s} float" for s in scores))
+        for rows in _whole_endings(batches):
+            runs, model, n = arrays(rows)
+            own = trie_nodes(runs[model >= 0], model[model >= 0], n[model >= 0], range(SHORT + 1, ORDER + 1))
+            trie = Trie.of(*(np.concatenate(x) for x in zip(known.value, own)))
+            runs = np.unique(runs)
+            yield pa.record_batch([runs, *(trie.score(runs, m).astype(np.float32) for m in range(models))], names=["run", *scores])
+
+    ending = F.shiftright("run", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+    dealt = counts.withColumn("ending", ending).repartition("ending").sortWithinPartitions("ending")
+    return dealt.mapInArrow(score, "run long, " + ", ".join(f"{s} float" for s in scores))
 
 def with_models(docs: DataFrame) -> tuple[DataFrame, int]:
     """``docs`` with ``model``, the number of the model that learns from the row (null without ``train``), and their number."""

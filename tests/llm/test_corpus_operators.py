@@ -89,6 +89,17 @@ def test_likelihood_depends_on_the_order_of_words(spark):
     assert math.isclose(scored[50].base_score, scored[51].base_score) and scored[50].score > scored[51].score + 5
 
 
+def test_likelihood_equals_that_of_one_whole_trie(spark, monkeypatch):
+    monkeypatch.setattr(ppm, "BLOCK", 1)
+    monkeypatch.setattr(ppm, "GROUP", 1000)
+    rows = [(i, text, None, i % 3 > 0) for i, text in odd_texts()]
+    scored = {r.id: r.score for r in ppm.scored_documents(spark.createDataFrame(rows, TEXTS + ", kind string, train boolean")).collect()}
+    runs = {i: next(ppm.byte_runs(pa.array([text], pa.string())))[1] for i, text, _, _ in rows}
+    learned = np.concatenate([runs[i] for i, _, _, train in rows if train])
+    trie = ppm.Trie.of(*ppm.trie_nodes(learned, np.zeros_like(learned), np.ones_like(learned), range(ppm.ORDER + 1)))
+    assert all(math.isclose(scored[i], trie.score(own, 0).sum(), rel_tol=1e-5) for i, own in runs.items())
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(2)
     rows = [(i, words(rng, 25, letters), name) for i, (letters, name) in enumerate([("aeiklmnu", "fi"), ("bcdrszyw", "pl")] * 60)]
