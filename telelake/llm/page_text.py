@@ -2,15 +2,17 @@
 
 Each page is split into blocks. Text within ``article`` or ``main`` is the page's own and is kept, also where it quotes
 others. All other text of a page forms one stream of words, and the streams of a host are searched for common substrings:
-suffixes are ordered through their first ``WINDOW`` words, and groups with two different pages are boilerplate. What they
-cover is removed, and so is anything in elements made for menus, notices, adverts and the like, which even a page that is
-alone on its host has. Runs of words that are left belong to the text.
+suffixes are ordered through their first ``WINDOW`` words, and those that one in ``SHARE`` of the host's pages have are
+common. Blocks of common words only and long runs of them are boilerplate and are removed, and so is anything in elements
+made for menus, notices, adverts and the like, which even a page that is alone on its host has. All other words belong to
+the text, also a phrase that many pages use.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,8 +25,10 @@ from pyspark.sql import functions as F
 from telelake.llm.frames import stored
 
 WINDOW = 6
-#: Unique words between repeated ones count as text from this number on, if the block isn't wholly unique.
-LEAST_RUN = 4
+#: Words are common if one in so many pages of the host has them, and at least two.
+SHARE = 10
+#: Common words within a block that has others too are boilerplate from this number on.
+LONG_RUN = 20
 
 #: A comment, a doctype, an end tag or a start tag with its attributes.
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|</([a-zA-Z][\w:-]*)[^>]*>|<([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
@@ -113,25 +117,25 @@ def _frame(page: str | None) -> tuple[list[Block], np.ndarray]:
 def _windows(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {"number": [], "window": [], "at": [], "frame": []}
+            out = {"number": [], "window": [], "at": [], "page": []}
             for number, page in enumerate(batch["html"].to_pylist()):
-                _, words = _frame(page)
+                found, words = _frame(page)
                 n = max(len(words) - WINDOW + 1, 0)
                 hashes = np.zeros(n, np.uint64)
                 for k in range(WINDOW):
                     hashes = (hashes ^ words[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
                     hashes ^= hashes >> np.uint64(29)
-                first = np.unique(hashes, return_index=True)[1]
-                out["number"].append(np.full(len(first), number))
-                out["window"].append(hashes[first].view(np.int64))
-                out["at"].append(first)
-                out["frame"].append(np.full(len(first), np.bitwise_xor.reduce(hashes) if n else 0, np.uint64).view(np.int64))
+                same = zlib.crc32("\n".join(b.text for b in found).encode("utf-8", "replace"))
+                out["number"].append(np.full(n, number))
+                out["window"].append(hashes.view(np.int64))
+                out["at"].append(np.arange(n))
+                out["page"].append(np.full(n, same))
             if out["at"]:
                 columns = {k: np.concatenate(v) for k, v in out.items()}
                 row = pa.array(columns.pop("number"))
                 yield pa.record_batch({"id": batch["id"].take(row), "host": batch["host"].take(row), **columns})
 
-    return pages.mapInArrow(run, "id long, host string, window long, at long, frame long")
+    return pages.mapInArrow(run, "id long, host string, window long, at long, page long")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -142,7 +146,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     pages = pages.withColumn("host", F.lower(F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1), F.lit(""))))
     windows = stored(_windows(pages.select("id", "host", "html")), "page-windows")
-    common = windows.groupBy("host", "window").agg(F.min("frame").alias("low"), F.max("frame").alias("high")).filter("low != high")
+    of_host = windows.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("of_host"))
+    common = windows.select("host", "window", "page").distinct().groupBy("host", "window").agg(F.count("*").alias("n")).filter("n > 1")
+    common = common.join(of_host, "host").filter(F.col("n") * SHARE >= F.col("of_host"))
     repeated = windows.join(common.select("host", "window"), ["host", "window"])
     # neighbouring windows become one range
     step = F.col("at") - F.row_number().over(Window.partitionBy("id").orderBy("at"))
@@ -174,9 +180,11 @@ def _without(page: str | None, ranges: list[dict]) -> str:
         at += len(words)
         if block.slot:
             continue
-        if not gone.any():
-            kept.append(block.text)
+        if gone.all():
             continue
+        edges = np.flatnonzero(np.diff(np.r_[0, gone, 0]))
+        for start, end in zip(edges[::2], edges[1::2]):
+            gone[start:end] = end - start >= LONG_RUN
         edges = np.flatnonzero(np.diff(np.r_[1, gone, 1]))
-        kept += [" ".join(words[a:b]) for a, b in zip(edges[::2], edges[1::2]) if b - a >= LEAST_RUN]
+        kept += [" ".join(words[a:b]) for a, b in zip(edges[::2], edges[1::2])]
     return "\n".join(kept)

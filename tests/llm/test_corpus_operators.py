@@ -231,3 +231,13 @@ def test_main_text(spark):
     rows = [(1, "http://a.test/1", page), (2, "http://b.test/1", f"<p>Alpha beta gamma delta epsilon zeta eta</p>{same}"), (3, "http://b.test/2", f"<p>Other words</p>{same}"), (4, None, None), (5, "", "")]
     found = {r.id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "id long, url string, html string")).collect()}
     assert found == {1: "A & B\nFirst line bold\nSecond <x>", 2: "Alpha beta gamma delta epsilon zeta eta", 3: "Other words", 4: "", 5: ""}
+
+
+def test_pages_without_an_article_keep_phrases_that_recur(spark):
+    rng = random.Random(12)
+    phrase, footer = "as we said at the end of the day", "Read all our news on paper every single morning"
+    own = [f"{words(rng, 12)} {phrase} {words(rng, 2)}" if i < 2 else words(rng, 30) for i in range(40)]
+    html = [f"<p>{footer}</p><p>{text}</p><p>{footer}</p><p>{footer} {i}</p>" for i, text in enumerate(own)]
+    rows = [(i, f"http://c.test/{i}", page) for i, page in enumerate(html)]
+    found = {r.id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "id long, url string, html string")).collect()}
+    assert found == {i: f"{text}\n{footer} {i}" for i, text in enumerate(own)}
