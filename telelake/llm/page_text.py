@@ -2,8 +2,7 @@
 
 Each page is split into blocks. Text within ``article`` or ``main`` is the page's own and is kept, also where it quotes
 others. All other text of a page forms one stream of words, and the streams of a host are searched for common substrings:
-suffixes are ordered through their first ``WINDOW`` words, and those that one in ``SHARE`` of the host's pages have are
-common. Blocks of common words only and long runs of them are boilerplate and are removed, and so is anything in elements
+runs of ``WINDOW`` words are counted by their hashes, and those that one in ``SHARE`` of the host's pages have are common. Blocks of common words only and long runs of them are boilerplate and are removed, and so is anything in elements
 made for menus, notices, adverts and the like, which even a page that is alone on its host has. All other words belong to
 the text, also a phrase that many pages use.
 """
