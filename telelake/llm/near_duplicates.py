@@ -3,7 +3,8 @@
 A signature has ``CHUNKS`` times ``WIDTH`` values of 16 bits, each equal for two sets with the chance of their
 similarity. Two signatures that differ in fewer than 2 * ``CHUNKS`` places have, by the pigeonhole principle, a chunk with
 at most one difference. So each chunk is looked up once for each place left out, and no such pair is missed. At a
-similarity of 0.8, 13 of 65 values differ on average, and 26 or more do in about 1 pair of 10,000.
+similarity of 0.8, 13 of 65 values differ on average. Pairs that meet under a key go on to the full sets unless so many
+values differ that fewer than one in ``LOST`` pairs of the wanted similarity would have as many.
 
 Equal sets are one node. The sets that share a key are first compared with one of them, another in each of ``ROUNDS``
 rounds, which joins large groups of copies by few links for each member. Only sets whose groups are still apart are then
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,7 @@ CHUNKS = 13
 WIDTH = 5
 VALUES = CHUNKS * WIDTH
 ROUNDS = 2
+LOST = 5_000_000
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -105,11 +108,17 @@ def _differences(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((a != b).sum(1), dtype="int32")
 
 
-def _close(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose signatures differ in fewer than 2 * CHUNKS places."""
+def _too_many_differences(percent: int) -> int:
+    """The least number of values in which fewer than one in ``LOST`` pairs of this similarity differ."""
+    chance = lambda n: comb(VALUES, n) * (1 - percent / 100) ** n * (percent / 100) ** (VALUES - n)
+    return next(n for n in range(VALUES + 2) if LOST * sum(map(chance, range(n, VALUES + 1))) < 1)
+
+
+def _close(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose signatures don't rule out a similarity of ``percent``."""
     for end in ("a", "b"):
         pairs = pairs.join(signed.select(F.col("id").alias(end), F.col("signature").alias(f"of_{end}")), end)
-    return pairs.filter(_differences("of_a", "of_b") < 2 * CHUNKS).select("a", "b")
+    return pairs.filter(_differences("of_a", "of_b") < _too_many_differences(percent)).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -159,12 +168,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         order = F.struct(F.xxhash64("id", F.lit(number)), "id", "component")
         pivots = apart.groupBy("key").agg(F.min(order).alias("pivot")).select("key", F.col("pivot.id").alias("a"), F.col("pivot.component").alias("in_a"))
         pairs = apart.join(pivots, "key").filter("component != in_a").select("a", F.col("id").alias("b")).distinct()
-        found = _confirmed(_close(pairs, nodes), docs, words, percent)
+        found = _confirmed(_close(pairs, nodes, percent), docs, words, percent)
         links = stored(found if links is None else links.union(found), "links")
         apart = _still_apart(apart, smallest_reachable(links))
     left, right = (apart.select("key", F.col("id").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
     across = left.join(right, "key").filter("in_a < in_b").select("a", "b").distinct()
-    more = _confirmed(_close(across, nodes), docs, words, percent)
+    more = _confirmed(_close(across, nodes, percent), docs, words, percent)
     groups = smallest_reachable(links.union(more))
 
     found = signed.join(sets, "same", "left").join(groups.withColumnRenamed("node", "first"), "first", "left")

@@ -241,3 +241,13 @@ def test_pages_without_an_article_keep_phrases_that_recur(spark):
     rows = [(i, f"http://c.test/{i}", page) for i, page in enumerate(html)]
     found = {r.id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "id long, url string, html string")).collect()}
     assert found == {i: f"{text}\n{footer} {i}" for i, text in enumerate(own)}
+
+
+def test_links_at_the_threshold_survive_unlike_signatures(spark):
+    """Eight of ten words in common, but signatures that differ far more than they do on average."""
+    texts = [f"{' '.join(f'w{i}x{k}' for k in range(8))} {end}{i}" for i in range(20_000) for end in "ab"]
+    values = np.frombuffer(b"".join(map(near_duplicates.signature, near_duplicates.shingle_sets(pa.array(texts), 1))), np.uint16).reshape(-1, 2, near_duplicates.VALUES)
+    pair = int((values[:, 0] != values[:, 1]).sum(1).argmax())
+    assert 26 <= (values[pair, 0] != values[pair, 1]).sum() < 32
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts[2 * pair : 2 * pair + 2])), TEXTS), 1, 80).collect()
+    assert [r.component for r in found] == [0, 0]
