@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from telelake.llm import bpe, decontamination, language, near_duplicates, page_text, ppm, repeats, sharding, site_quality, vector_search
 from telelake.llm.frames import stored
+from telelake.session import new_workspace
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,24 +77,21 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 
 def even_shards(spark: SparkSession, tables_dir: str, old_shards: int = 32, shards: int = 40) -> DataFrame:
-    """Documents dealt by id over ``old_shards``, moved to ``shards`` of equal bytes with the fewest bytes moved."""
+    """Documents dealt by id over ``old_shards``, moved to ``shards`` of equal bytes with the fewest bytes moved.
+
+    Shards that gain or lose documents are written anew, and what is returned of them is read from their files.
+    """
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
-    docs = table(spark, tables_dir, "documents").select(
-        F.col("doc_id").alias("id"),
-        (F.octet_length(text) + 16).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(old_shards)).cast("int").alias("old"),
-    )
-    return sharding.resharded(docs, shards).select(
-        F.col("id").alias("doc_id"),
-        "size",
-        "text_crc32",
-        F.lit("bytes").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
-        F.col("old").alias("old_shard"),
-    )
+    size, crc = (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    old = F.pmod(F.xxhash64("doc_id"), F.lit(old_shards)).cast("int").alias("old")
+    plan = stored(sharding.resharded(docs.select(F.col("doc_id").alias("id"), size, old), shards), "shard-plan")
+    folder = new_workspace(spark, "shards")
+    touched = sharding.rewritten(docs, plan, folder)
+    written = spark.read.schema(f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, slot long, shard int").parquet(folder)
+    untouched = plan.filter(~F.col("shard").isin(touched)).select(F.col("id").alias("doc_id"), "slot", "shard")
+    rows = written.unionByName(docs.join(untouched, "doc_id")) if set(range(shards)) - set(touched) else written
+    return rows.select("doc_id", size, crc, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), old.alias("old_shard"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,13 +87,13 @@ def resharded(rows: DataFrame, shards: int) -> DataFrame:
 
 
 def rewritten(docs: DataFrame, plan: DataFrame, folder: str, id_col: str = "doc_id") -> list[int]:
-    """Write the new files of all shards that gain or lose rows, each below ``folder``/shard=N; return their numbers.
+    """Write the new files of all shards that gain or lose rows, each below the new ``folder``/shard=N; return their numbers.
 
     ``plan`` is what ``resharded`` returns. Shards that keep exactly their rows aren't read or written.
     """
     moved = plan.filter("old != shard")
     touched = sorted({r[0] for c in ("old", "shard") for r in moved.select(c).distinct().collect()})
     key = unused_name(docs, "id_of_plan")
-    rows = docs.join(plan.filter(F.col("shard").isin(touched)).select(F.col("id").alias(key), "shard", "slot"), F.col(id_col) == F.col(key)).drop(key)
-    rows.hint("rebalance", "shard").write.mode("overwrite").partitionBy("shard").parquet(folder)
+    rows = docs.join(plan.filter(F.col("shard").isin(touched)).select(F.col("id").alias(key), "shard", "slot"), F.col(id_col).eqNullSafe(F.col(key))).drop(key)
+    rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
     return touched

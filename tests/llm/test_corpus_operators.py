@@ -6,13 +6,14 @@ import math
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from telelake.llm import bpe, decontamination, language, near_duplicates, page_text, ppm, repeats, sharding, site_quality, vector_search
+from telelake.llm import bpe, decontamination, language, near_duplicates, page_text, ppm, queries, repeats, sharding, site_quality, vector_search
 from telelake.llm.frames import split_words
 
 TEXTS = "id long, text string"
@@ -251,3 +252,14 @@ def test_links_at_the_threshold_survive_unlike_signatures(spark):
     assert 26 <= (values[pair, 0] != values[pair, 1]).sum() < 32
     found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts[2 * pair : 2 * pair + 2])), TEXTS), 1, 80).collect()
     assert [r.component for r in found] == [0, 0]
+
+
+def test_shards_are_written_and_read_back(spark, tmp_path, monkeypatch):
+    rows = [(i, text) for i, text in odd_texts()]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    written, write = [], sharding.rewritten
+    monkeypatch.setattr(sharding, "rewritten", lambda docs, plan, folder: written.append(folder) or write(docs, plan, folder))
+    found = queries.even_shards(spark, str(tmp_path), 3, 4).collect()
+    assert {r.doc_id: (r.size, r.text_crc32) for r in found} == {i: (len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t in rows}
+    files = {r.doc_id: (r.shard, r.slot) for r in spark.read.parquet(*written).collect()}
+    assert len(found) == len(rows) and files and files.items() <= {r.doc_id: (r.shard, r.slot) for r in found}.items()
