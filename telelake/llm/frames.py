@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from telelake.session import stored
 
-__all__ = ["most_frequent", "split_words", "stored", "text_bytes", "unused_name"]
+__all__ = ["LOWER", "byte_set", "most_frequent", "runs", "slices", "split_words", "stored", "text_bytes", "unused_name"]
 
 
 def split_words(texts: pa.Array, end: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -63,3 +65,39 @@ def most_frequent(df: DataFrame, limit: int, count_col: str = "n") -> DataFrame:
     while sum(n for power, n in sizes.items() if power >= least) > limit:
         least += 1
     return df.filter(F.col(count_col) >= 2**least)
+
+
+#: ASCII bytes with A-Z in lower case.
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+def byte_set(characters: bytes) -> np.ndarray:
+    """For each byte, whether ``characters`` holds it."""
+    return np.isin(np.arange(256), np.frombuffer(characters, np.uint8))
+
+
+def slices(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts in ``column`` have at most ``limit`` bytes together; a longer text comes alone."""
+    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < len(sizes):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def runs(data: np.ndarray, starts: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Maximal runs of bytes where ``inside`` holds: where each begins in ``data``, and the runs as a dictionary of strings.
+
+    ``starts`` are the starts of the texts, as ``text_bytes`` returns them; no run goes beyond its text.
+    """
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    heads = starts[:-1][starts[:-1] < len(data)]
+    begins[heads] = inside[heads]
+    at = np.flatnonzero(begins)
+    kept = data[inside]
+    offsets = np.r_[(np.cumsum(inside) - 1)[at], len(kept)].astype(np.int64)
+    words = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(kept)))
+    return at, pc.dictionary_encode(words)

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telelake.llm import bpe, decontamination, language, near_duplicates, page_text, ppm, repeats, sharding, site_quality, vector_search
+from telelake.llm import bpe, collocations, decontamination, language, near_duplicates, one_bit_search, page_text, ppm, repeats, sharding, site_quality, vector_search
 from telelake.llm.frames import stored
 from telelake.session import new_workspace
 
@@ -139,3 +139,15 @@ def article_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of each web page, without what its site puts around it."""
     pages = table(spark, tables_dir, "pages").select(F.col("page_id").alias("id"), "url", "html")
     return page_text.main_text(pages).select(F.col("id").alias("page_id"), "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases of two and three words that belong together, from all documents."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 other embeddings with the largest inner product for every twentieth embedding."""
+    rows = table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = one_bit_search.most_similar(rows, F.col("id") % 20 == 0, 20)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
