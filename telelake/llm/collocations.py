@@ -26,7 +26,7 @@ from telelake.llm.frames import LOWER, byte_set, runs, slices, stored, text_byte
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 GAPS = b"\x20\x09"
 #: Bytes of text that a task counts at once.
-AT_ONCE = 16 << 20
+AT_ONCE = 2 << 20
 BITS = 1 << 27
 PAIR_FACTOR = 40_503
 

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from telelake.llm.frames import LOWER, runs, slices, stored, text_bytes
 
-AT_ONCE = 16 << 20
+AT_ONCE = 2 << 20
 BLOCK = 20_000
 #: Words whose ranges are walked together.
-WALKED = 4_096
+WALKED = 1_024
 
 
 def is_letter(data: np.ndarray) -> np.ndarray:
