@@ -19,13 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telelake.llm.frames import split_words, stored, unused_name
+from telelake.llm.frames import slices, split_words, stored, unused_name
 from telelake.llm.language import letters_of_words
 
 #: Labelled rows that the text classifier learns from, at most.
 SAMPLE = 10_000
 #: Labelled texts whose features are worked out together, to save memory.
 AT_ONCE = 500
+#: Bytes of text whose features are worked out together when documents are scored.
+BYTES_AT_ONCE = 2 << 20
 #: A word marks toxic documents if it stands in at least so many of them, and rarely in others.
 SUPPORT = 5
 PURITY = 0.9
@@ -178,8 +180,9 @@ def scored(docs: DataFrame, model: TextClassifier | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chance = pa.array(shared.value.chance(batch["text"]) if shared.value else np.zeros(len(batch)))
-            yield pa.record_batch({"id": batch["id"], "host": batch["host"], "path": batch["path"], "text_chance": chance})
+            for part in slices(batch, "text", BYTES_AT_ONCE):
+                chance = pa.array(shared.value.chance(part["text"]) if shared.value else np.zeros(len(part)))
+                yield pa.record_batch({"id": part["id"], "host": part["host"], "path": part["path"], "text_chance": chance})
 
     texts = docs.select("id", "text", F.coalesce("host", F.lit("")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
     rows = stored(texts.mapInArrow(run, "id long, host string, path string, text_chance double"), "text-chances")
