@@ -63,6 +63,21 @@ SILVER_SCHEMA = StructType(
 )
 SILVER_COLUMNS = [f.name for f in SILVER_SCHEMA.fields]
 
+# The daily mart of views by app.
+DAILY_APP_VIEWS_SCHEMA = StructType(
+    [
+        StructField("pk", StringType()),
+        StructField("batch_date", StringType()),
+        StructField("app_name", StringType()),
+        StructField("total_sessions", LongType()),
+        StructField("unique_contracts", LongType()),
+        StructField("unique_devices", LongType()),
+        StructField("total_seconds", LongType()),
+        StructField("total_hours", DoubleType()),
+        StructField("avg_minutes_per_session", DoubleType()),
+    ]
+)
+
 APP_SEGMENTS_SCHEMA = StructType([StructField("apps", StringType()), StructField("segment", StringType())])
 OUI_LOOKUP_SCHEMA = StructType(
     [

@@ -5,7 +5,7 @@ name of its file (the part after the last '/'), read as ``yyyyMMdd``. Names with
 run, or with an impossible date, are undated and never processed.
 
 The viewing log arrives either as a table of already-read lines (``read_viewing_log``) or as
-raw JSON exports (``read_raw_exports``); both give the same columns.
+raw JSON export files (``read_raw_exports``); both give the same columns.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telelake.schemas import RAW_COLUMNS, RAW_LINE_SCHEMA, TABLE_SCHEMAS
-from telelake.session import checked_broadcast
+from telelake.session import checked_broadcast, stored
 
 LANDING = "landing"
 BRONZE = "bronze"
+# Most file names that a read of given days filters its scan by.
+PUSHED_FILES = 1_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,30 +37,43 @@ def read_viewing_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "viewing_log")
 
 
-def read_raw_exports(spark: SparkSession, root: str, pattern: str = "*/**/*.json") -> DataFrame:
-    """Read raw JSON export lines below ``root`` with the declared line schema.
+def parsed_lines(lines: DataFrame, text: str = "line") -> DataFrame:
+    """The raw columns of JSON lines of text, by the declared schema, beside the other columns of ``lines``.
 
-    A line that is not valid JSON becomes a row whose fields are NULL except ``_corrupt_record``.
-    ``source_file`` is the file's path relative to ``root`` (so it starts with its zone) and
-    ``file_modified`` its modification time.
+    A line that is not valid JSON gives NULL fields and its text in ``_corrupt_record``. In a valid line, a field of another
+    type than declared is NULL.
     """
-    root = root.rstrip("/")
-    raw = (
-        spark.read.schema(RAW_LINE_SCHEMA)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("recursiveFileLookup", "true")
-        .json(root)
+    parsed = F.from_json(text, RAW_LINE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    invalid = F.col("_parsed._corrupt_record").isNotNull() & F.try_parse_json(text).isNull()
+    others = [c for c in lines.columns if c != text]
+    return lines.withColumn("_parsed", parsed).withColumn("_invalid", invalid).select(
+        *others,
+        *[F.when(~F.col("_invalid"), F.col(f"_parsed.{c}")).alias(c) for c in RAW_COLUMNS if c != "_corrupt_record"],
+        F.when(F.col("_invalid"), F.col(text)).alias("_corrupt_record"),
     )
+
+
+def read_export_lines(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
+    """Every line, as text, of the JSON export files below ``root`` whose names match ``pattern``.
+
+    ``source_file`` is the file's path from its zone on (``landing/...`` or ``bronze/...``), or its whole path if it lies in
+    neither; ``file_modified`` is its modification time. Blank lines are left out.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).option("lineSep", "\n")
     path = F.col("_metadata.file_path")
-    rel = F.regexp_extract(path, r"^.*?/((?:" + LANDING + "|" + BRONZE + r")/.*)$", 1)
-    return raw.select(
-        F.when(rel == "", path).otherwise(rel).alias("source_file"),
+    inside = F.regexp_extract(path, f"/((?:{LANDING}|{BRONZE})/.*)$", 1)
+    return reader.text(root).filter(F.trim("value") != "").select(
+        F.when(inside == "", path).otherwise(inside).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
-        *RAW_COLUMNS,
+        F.col("value").alias("line"),
     )
 
 
+def read_raw_exports(spark: SparkSession, root: str, pattern: str = "*.json") -> DataFrame:
+    """The viewing log as ``read_viewing_log`` gives it, from the JSON export files below ``root``."""
+    return parsed_lines(read_export_lines(spark, root, pattern))
+
+
 def file_name(path: Column) -> Column:
     """The part of a path after its last '/'."""
     return F.regexp_extract(path, r"([^/]*)$", 1)
@@ -78,18 +93,12 @@ def zone(path: Column) -> Column:
 def export_files(log: DataFrame) -> DataFrame:
     """One row per export file with its zone, date (NULL when undated) and latest modification time.
 
-    Only two metadata columns are read, and the distinct is aggregated map-side, so this is a
-    file listing rather than a pass over the payload.
+    The files are listed from two columns of the log and stored, so that names are taken apart once per file, not once per
+    line, however the list is filtered and joined.
     """
-    return (
-        log.groupBy("source_file")
-        .agg(F.max("file_modified").alias("file_modified"))
-        .select(
-            "source_file",
-            zone(F.col("source_file")).alias("zone"),
-            file_date(F.col("source_file")).alias("file_date"),
-            "file_modified",
-        )
+    files = stored(log.groupBy("source_file").agg(F.max("file_modified").alias("file_modified")), "files")
+    return files.select(
+        "source_file", zone(F.col("source_file")).alias("zone"), file_date(F.col("source_file")).alias("file_date"), "file_modified"
     )
 
 
@@ -148,29 +157,24 @@ def chosen_files(log: DataFrame, dates=None) -> DataFrame:
     """The files whose lines are each date's day lines: its landing files if any, else its bronze files."""
     files = export_files(log).filter(F.col("file_date").isNotNull() & F.col("zone").isin(LANDING, BRONZE))
     if dates is not None:
-        wanted = [parse_batch_date(d) for d in dates]
-        files = files.filter(F.col("file_date").isin(wanted))
-    per_date = files.groupBy("file_date").agg(
-        F.max((F.col("zone") == LANDING).cast("int")).alias("has_landing")
-    )
-    pick = F.when(F.col("has_landing") == 1, F.lit(LANDING)).otherwise(F.lit(BRONZE))
-    return (
-        files.join(per_date, "file_date")
-        .filter(F.col("zone") == pick)
-        .select("source_file", F.col("zone").alias("origin"), "file_date")
-    )
+        files = files.filter(F.col("file_date").isin([parse_batch_date(d) for d in dates]))
+    landed = files.filter(F.col("zone") == LANDING).select("file_date").distinct().withColumn("_landed", F.lit(True))
+    pick = F.when(F.col("_landed"), F.lit(LANDING)).otherwise(F.lit(BRONZE))
+    return files.join(landed, "file_date", "left").filter(F.col("zone") == pick).select("source_file", F.col("zone").alias("origin"), "file_date")
 
 
-def day_lines(log: DataFrame, dates=None) -> DataFrame:
+def day_lines(log: DataFrame, dates=None, columns: list[str] = RAW_COLUMNS, files: DataFrame | None = None) -> DataFrame:
     """Each requested date's day lines, unchanged, with ``batch_date`` (``YYYYMMDD``) and ``origin``.
 
     Each date's lines come from one zone only. The chosen file list is small (one entry per
-    file), so it is broadcast after a size check and the log itself is never shuffled here.
+    file), so it is broadcast after a size check and the log itself is never shuffled here. When
+    dates are given, the names of their files are also a filter that reaches the scan. ``files`` are
+    the dates' chosen files, if they are known already.
     """
-    files = checked_broadcast(chosen_files(log, dates))
-    lines = log.join(files, "source_file")
-    return lines.select(
-        F.date_format("file_date", "yyyyMMdd").alias("batch_date"),
-        "origin",
-        *RAW_COLUMNS,
-    )
+    files = chosen_files(log, dates) if files is None else files
+    if dates is not None:
+        names = [row["source_file"] for row in files.select("source_file").limit(PUSHED_FILES + 1).collect()]
+        if len(names) <= PUSHED_FILES:
+            log = log.filter(F.col("source_file").isin(names))
+    lines = log.join(checked_broadcast(files), "source_file")
+    return lines.select(F.date_format("file_date", "yyyyMMdd").alias("batch_date"), "origin", *columns)

@@ -26,9 +26,11 @@ def write_days(df: DataFrame, root: str, fmt: str = "parquet") -> None:
     large day into several right-sized tasks, so one day never lands in a single task and small
     days do not scatter into many tiny files.
     """
+    rows = with_day_partitions(df)
+    if fmt == "text":  # such files have a single column, so the day is kept in the folder alone
+        rows = rows.drop("batch_date")
     (
-        with_day_partitions(df)
-        .hint("rebalance", *PARTITION_COLUMNS)
+        rows.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
@@ -45,6 +47,29 @@ def day_filter(dates) -> F.Column:
     return cond
 
 
+def _files_of_days(spark: SparkSession, root: str, schema: StructType, dates: list[str]) -> set[tuple[str, str]]:
+    """Day and path of every Parquet file with rows of the given days."""
+    if not table_exists(spark, root):
+        return set()
+    rows = spark.read.schema(StructType([*schema.fields, *(StructField(c, StringType()) for c in PARTITION_COLUMNS)])).parquet(root)
+    files = rows.filter(day_filter(dates)).select(F.concat(*PARTITION_COLUMNS), "_metadata.file_path").distinct()
+    return {tuple(row) for row in files.collect()}
+
+
+def replace_days(df: DataFrame, root: str, dates) -> None:
+    """Make ``df`` the rows of the given days below ``root``; a day without a row in ``df`` ends empty. Other days are kept.
+
+    Dynamic overwrite leaves days alone that receive no rows, so their files are still there afterwards. Such days are
+    overwritten with no rows.
+    """
+    spark, days = df.sparkSession, sorted(set(dates))
+    before = _files_of_days(spark, root, df.schema, days)
+    write_days(df, root)
+    left = before & _files_of_days(spark, root, df.schema, days) if before else set()
+    for day in sorted({day for day, _ in left}):
+        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{root}/year={day[:4]}/month={day[4:6]}/day={day[6:8]}")
+
+
 def read_days(spark: SparkSession, root: str, schema: StructType, dates=None, fmt: str = "parquet") -> DataFrame:
     """Read a day-partitioned table with its declared schema; ``dates`` prunes partitions."""
     full = StructType(list(schema.fields) + [StructField(c, StringType()) for c in PARTITION_COLUMNS])

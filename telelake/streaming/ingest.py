@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telelake.functions import rules as R
 from telelake.operators import marts, silver, staging
-from telelake.schemas import SILVER_SCHEMA, VIEWING_LOG_SCHEMA
+from telelake.schemas import DAILY_APP_VIEWS_SCHEMA, SILVER_SCHEMA, VIEWING_LOG_SCHEMA
 from telelake.sources import exports, tables
 
 
@@ -72,16 +72,11 @@ def process_batch(
         return
     lines = exports.day_lines(_stored_lines(spark, f"{root}/lines", days), days)
     rows = silver.bronze_to_silver(lines, threshold)
-    tables.write_days(rows, f"{root}/silver")
+    tables.replace_days(rows, f"{root}/silver", days)
     if with_mart:
         written = tables.read_days(spark, f"{root}/silver", SILVER_SCHEMA, days)
         views = marts.daily_app_views(staging.clean_logs(staging.staged_logs(written)))
-        (
-            views.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date")
-            .parquet(f"{root}/daily_app_views")
-        )
+        tables.replace_days(views, f"{root}/daily_app_views", days)
 
 
 def start_ingest(
@@ -106,15 +101,4 @@ def read_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_daily_app_views(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.parquet(f"{root}/daily_app_views")
-    return df.select(
-        "pk",
-        F.col("batch_date").cast("string").alias("batch_date"),
-        "app_name",
-        "total_sessions",
-        "unique_contracts",
-        "unique_devices",
-        "total_seconds",
-        "total_hours",
-        "avg_minutes_per_session",
-    )
+    return tables.read_days(spark, f"{root}/daily_app_views", DAILY_APP_VIEWS_SCHEMA)
