@@ -7,10 +7,11 @@ under ``spark.checkpoint.dir`` and returns what the job wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telelake import queries as Q
-from telelake.operators import profile
-from telelake.plans import daily, marts
+from telelake.operators import profile, star
+from telelake.plans import daily, erasure, marts
 from telelake.schemas import SILVER_SCHEMA
 from telelake.session import new_workspace
 from telelake.sources import exports, tables
@@ -80,3 +81,29 @@ def oui_lookup_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookup = enrich.oui_lookup_build(Q.lookup(spark, tables_dir, "oui_registry"), Q.history_of(spark, tables_dir))
     enrich.write_lookup_csv(lookup, path)
     return enrich.read_lookup_csv(spark, path, OUI_LOOKUP_SCHEMA)
+
+
+def build_layers(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Store every layer from bronze to the wide table below ``root``, split by day as ``erasure`` expects them."""
+    daily.promote_to_bronze(spark, Q.log_of(spark, tables_dir), f"{root}/bronze")
+    history = backfill_days_history(spark, tables_dir, root)
+    clean = Q.staging.clean_logs(Q.staging.staged_logs(history))
+    lookups = [Q.lookup(spark, tables_dir, name) for name in ("app_segments", "oui_lookup")]
+    tables.write_days(Q.enrich.enriched_logs(clean, *lookups), f"{root}/enriched_logs")
+    enriched = spark.read.parquet(f"{root}/enriched_logs").drop(*tables.PARTITION_COLUMNS)
+    star.fact_views(enriched).write.partitionBy("date_key").parquet(f"{root}/fact_views")
+    star.contract_dimension(enriched).write.parquet(f"{root}/contract_dimension")
+    star.device_dimension(enriched).write.parquet(f"{root}/device_dimension")
+    fact, contracts, devices = (spark.read.parquet(f"{root}/{name}") for name in ("fact_views", "contract_dimension", "device_dimension"))
+    wide = star.wide_viewing_table(fact, star.date_dimension(history), devices, star.app_dimension(enriched), contracts)
+    wide.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(f"{root}/wide_viewing_table")
+
+
+def subscriber_erasure(spark: SparkSession, tables_dir: str, contract: str | None = None) -> DataFrame:
+    """Erase a subscriber (by default the one with the most clean rows) from freshly built layers; counts per layer."""
+    root = new_workspace(spark, "erasure")
+    build_layers(spark, tables_dir, root)
+    if contract is None:
+        rows = spark.read.parquet(f"{root}/enriched_logs").groupBy("contract_id").count()
+        contract = rows.orderBy(F.desc("count"), "contract_id").first()["contract_id"]
+    return erasure.erase_subscriber(spark, root, contract)

@@ -133,19 +133,8 @@ def upsert_fact_day(spark: SparkSession, fact_root: str, new_rows: DataFrame, st
     merged = star.upsert_fact(touched_rows, new_rows)
     merged.write.mode("overwrite").parquet(staging_root)
     staged = spark.read.parquet(staging_root)
-    (
-        staged.select(*star.FACT_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date_key")
-        .parquet(fact_root)
-    )
-    # a day whose rows have all gone isn't among the replaced partitions
-    emptied = touched.join(staged, "date_key", "left_anti").collect()
-    for day in emptied:
-        staged.limit(0).select(*[c for c in star.FACT_COLUMNS if c != "date_key"]).write.mode("overwrite").parquet(
-            f"{fact_root}/date_key={day['date_key']}"
-        )
+    days = [(row["date_key"],) for row in touched.collect()]
+    tables.replace_partitions(staged.select(*star.FACT_COLUMNS), fact_root, ["date_key"], days)
     return spark.read.parquet(fact_root).select(*star.FACT_COLUMNS)
 
 

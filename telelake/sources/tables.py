@@ -7,6 +7,9 @@ never see a half-written day. Partition values are read as text with a declared
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -47,27 +50,39 @@ def day_filter(dates) -> F.Column:
     return cond
 
 
-def _files_of_days(spark: SparkSession, root: str, schema: StructType, dates: list[str]) -> set[tuple[str, str]]:
-    """Day and path of every Parquet file with rows of the given days."""
-    if not table_exists(spark, root):
+def partition_filter(columns: list[str], keys: list[tuple]) -> F.Column:
+    """Rows of the partitions whose values of ``columns`` are among ``keys``."""
+    conditions = [reduce(and_, (F.col(c) == F.lit(v) for c, v in zip(columns, key))) for key in keys]
+    return reduce(or_, conditions, F.lit(False))
+
+
+def _partition_files(df: DataFrame, root: str, columns: list[str], keys: list[tuple], fmt: str) -> set[tuple]:
+    """Path and partition of every file below ``root`` in the partitions that ``keys`` name."""
+    if not table_exists(df.sparkSession, root, "text"):  # for files of any kind
         return set()
-    rows = spark.read.schema(StructType([*schema.fields, *(StructField(c, StringType()) for c in PARTITION_COLUMNS)])).parquet(root)
-    files = rows.filter(day_filter(dates)).select(F.concat(*PARTITION_COLUMNS), "_metadata.file_path").distinct()
-    return {tuple(row) for row in files.collect()}
+    reader = df.sparkSession.read.schema(df.schema).option("columnNameOfCorruptRecord", "_unreadable_here")
+    rows = reader.format(fmt).load(root).filter(partition_filter(columns, keys))
+    return {tuple(row) for row in rows.select("_metadata.file_path", *columns).distinct().collect()}
 
 
-def replace_days(df: DataFrame, root: str, dates) -> None:
-    """Make ``df`` the rows of the given days below ``root``; a day without a row in ``df`` ends empty. Other days are kept.
+def replace_partitions(df: DataFrame, root: str, columns: list[str], keys: list[tuple], fmt: str = "parquet") -> None:
+    """Make ``df`` the rows of the partitions that ``keys`` name; one without a row in ``df`` ends empty. Others are kept.
 
-    Dynamic overwrite leaves days alone that receive no rows, so their files are still there afterwards. Such days are
-    overwritten with no rows.
+    ``columns`` are the partition columns and ``keys`` their values. Dynamic overwrite leaves a partition alone that receives
+    no rows, so its files are still there afterwards. Such partitions are overwritten with no rows.
     """
-    spark, days = df.sparkSession, sorted(set(dates))
-    before = _files_of_days(spark, root, df.schema, days)
-    write_days(df, root)
-    left = before & _files_of_days(spark, root, df.schema, days) if before else set()
-    for day in sorted({day for day, _ in left}):
-        spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{root}/year={day[:4]}/month={day[4:6]}/day={day[6:8]}")
+    before = _partition_files(df, root, columns, keys, fmt)
+    writer = df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*columns).format(fmt).save(root)
+    left = before & _partition_files(df, root, columns, keys, fmt) if before else set()
+    nothing = df.sparkSession.createDataFrame([], df.schema).drop(*columns)
+    for key in {row[1:] for row in left}:
+        nothing.write.mode("overwrite").format(fmt).save("/".join([root, *(f"{c}={v}" for c, v in zip(columns, key))]))
+
+
+def replace_days(df: DataFrame, root: str, dates) -> None:
+    """``replace_partitions`` for a table by day: ``df`` becomes the rows of the given days (``YYYYMMDD``), which may end empty."""
+    replace_partitions(with_day_partitions(df), root, PARTITION_COLUMNS, [(d[:4], d[4:6], d[6:8]) for d in sorted(set(dates))])
 
 
 def read_days(spark: SparkSession, root: str, schema: StructType, dates=None, fmt: str = "parquet") -> DataFrame:
@@ -83,12 +98,12 @@ def read_days(spark: SparkSession, root: str, schema: StructType, dates=None, fm
     return df.select(*[f.name for f in schema.fields])
 
 
-def table_exists(spark: SparkSession, root: str) -> bool:
-    """True when a Parquet table can be read at ``root``."""
+def table_exists(spark: SparkSession, root: str, fmt: str = "parquet") -> bool:
+    """True when a table of the given format can be read at ``root``."""
     from pyspark.errors import AnalysisException
 
     try:
-        spark.read.parquet(root).schema
+        spark.read.format(fmt).load(root).schema
         return True
     except AnalysisException:
         return False
