@@ -3,10 +3,11 @@
 Per well-formed contract, features summarise the whole history: days active, sessions per day,
 mean and total distinct devices, device turnover (total devices over mean daily devices), apps
 used, mean duration and the share of sessions at the 86,400-second cap. A logistic regression
-(Spark ML, trained distributed) learns from the daily device rule as a weak label, and scores
-every contract, so contracts that look like sharers without crossing the fixed threshold on a
-single day still rank high. Training uses a deterministic hash split of contracts; the rest are
-held out to measure accuracy.
+(Spark ML, trained distributed) learns to foresee the daily device rule: its features come from
+the earlier days and its label says whether the rule flags the contract on a later day. Every
+contract is then scored by all its days, so contracts that look like sharers without having
+crossed the fixed threshold still rank high. Training uses a deterministic hash split of
+contracts; the rest are held out to measure accuracy.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telelake.functions import rules as R
+from telelake.session import stored
 
 FEATURES = [
     "days_active",
@@ -68,6 +70,20 @@ def contract_features(history: DataFrame) -> DataFrame:
     )
 
 
+def training_rows(history: DataFrame) -> DataFrame:
+    """Features of the earlier days of ``history``, with whether the rule flags the contract in the last quarter of the days.
+
+    ``flagged_before`` says whether it already did in the earlier days. A single day serves as both.
+    """
+    days = sorted(row["batch_date"] for row in history.select("batch_date").distinct().collect())
+    start = days[min(len(days) - 1, 3 * len(days) // 4)] if days else ""
+    earlier = history.filter(F.col("batch_date") < start) if len(days) > 1 else history
+    suspect = (F.col("device_flag") == R.FLAG_SUSPECT).cast("int")
+    later = history.filter(F.col("batch_date") >= start).groupBy("contract_id").agg(F.max(suspect).alias("_suspect"))
+    rows = contract_features(earlier).withColumnRenamed("label", "_before").join(later, "contract_id")
+    return rows.withColumns({"label": F.coalesce("_suspect", F.lit(0)).cast("double"), "flagged_before": F.col("_before") == 1}).drop("_suspect", "_before")
+
+
 def is_holdout(contract: F.Column, folds: int = 5) -> F.Column:
     """Deterministic fold assignment: one contract in ``folds`` is held out from training."""
     return F.pmod(F.xxhash64(contract), F.lit(folds)) == 0
@@ -84,8 +100,8 @@ def fit_sharing_model(features: DataFrame):
 
 def sharing_anomaly_model(history: DataFrame) -> DataFrame:
     """Sharing score in [0, 1] for every well-formed contract, with its features and the rule label."""
-    features = contract_features(history).cache()
-    model = fit_sharing_model(features)
+    model = fit_sharing_model(stored(training_rows(history), "sharing-training"))
+    features = contract_features(history)
     scored = model.transform(features)
     return scored.select(
         "contract_id",

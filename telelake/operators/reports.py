@@ -567,7 +567,7 @@ def device_churn(history: DataFrame) -> DataFrame:
     """Per well-formed contract and week (from Monday): active devices, and those seen for the first or the last time."""
     week = lambda day: F.to_date(F.date_trunc("week", day))
     days = (
-        history.filter(R.is_valid_contract(F.col("contract_id")) & F.col("device_mac").rlike("^[0-9A-Fa-f]{12}$"))
+        history.filter(R.is_valid_contract(F.col("contract_id")) & F.col("device_mac").rlike(r"^[0-9A-Fa-f]{12}\z"))
         .select("contract_id", "device_mac", F.to_date("batch_date", "yyyyMMdd").alias("day"))
         .groupBy("contract_id", "device_mac", week(F.col("day")).alias("week_start"))
         .agg(F.min("day").alias("first"), F.max("day").alias("last"))

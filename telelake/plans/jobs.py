@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telelake import queries as Q
-from telelake.operators import profile, star
+from telelake.operators import profile, star, subscribers
 from telelake.plans import daily, erasure, marts
-from telelake.schemas import SILVER_SCHEMA
-from telelake.session import new_workspace
+from telelake.schemas import DAILY_APP_VIEWS_SCHEMA, SILVER_SCHEMA
+from telelake.session import new_workspace, stored
 from telelake.sources import exports, tables
 
 
@@ -107,3 +107,27 @@ def subscriber_erasure(spark: SparkSession, tables_dir: str, contract: str | Non
         rows = spark.read.parquet(f"{root}/enriched_logs").groupBy("contract_id").count()
         contract = rows.orderBy(F.desc("count"), "contract_id").first()["contract_id"]
     return erasure.erase_subscriber(spark, root, contract)
+
+
+def enriched_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the enriched rows as a table and return it."""
+    return stored(Q.enriched_logs(spark, tables_dir), "enriched-logs")
+
+
+def daily_app_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the daily app mart as a table by day and return it."""
+    path = f"{new_workspace(spark, 'daily-app-views')}/daily_app_views"
+    tables.write_days(Q.daily_app_views(spark, tables_dir), path)
+    return tables.read_days(spark, path, DAILY_APP_VIEWS_SCHEMA)
+
+
+def wide_viewing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the wide table in full, its files sorted by event_date, and return it."""
+    path = f"{new_workspace(spark, 'wide')}/wide_viewing_table"
+    return marts.write_sorted(Q.wide_viewing_table(spark, tables_dir), path, ["event_date", "fact_view_key"])
+
+
+def recover_contract_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the rows with junk contract ids, and the subscribers found for them, as a table and return it."""
+    history = stored(Q.history_of(spark, tables_dir), "history")
+    return stored(subscribers.recover_contract_ids(history), "recovered-contracts")

@@ -32,10 +32,12 @@ MART_TABLES = [
 ]
 
 
-def _write(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
-    """Write a table; with ``sort_by``, its files hold separate ranges of those columns, each sorted."""
-    if sort_by:
-        df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+def write_sorted(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
+    """Write a table whose files hold separate ranges of ``columns``, each sorted."""
+    return _write(df.repartitionByRange(*columns).sortWithinPartitions(*columns), path)
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -88,7 +90,7 @@ def build_marts(
         out["app_dimension"],
         out["contract_dimension"],
     )
-    out["wide_viewing_table"] = _write(wide, f"{run_root}/wide_viewing_table", sort_by=["event_date", "fact_view_key"])
+    out["wide_viewing_table"] = write_sorted(wide, f"{run_root}/wide_viewing_table", ["event_date", "fact_view_key"])
     return out
 
 
@@ -138,6 +140,13 @@ def upsert_fact_day(spark: SparkSession, fact_root: str, new_rows: DataFrame, st
     return spark.read.parquet(fact_root).select(*star.FACT_COLUMNS)
 
 
+def append_new_batches(spark: SparkSession, fact_root: str, new_rows: DataFrame) -> DataFrame:
+    """Add to the fact table those of ``new_rows`` that are later than its newest day; its own files stay as they are."""
+    existing = spark.read.schema(new_rows.schema).parquet(fact_root)
+    star.later_batches(existing, new_rows).write.mode("append").parquet(fact_root)
+    return spark.read.schema(new_rows.schema).parquet(fact_root)
+
+
 def daily_run(
     spark: SparkSession,
     log: DataFrame,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from telelake.functions import rules as R
-from telelake.operators import checks, enrich, marts, profile, reports, silver, staging, star
+from telelake.operators import checks, enrich, lapse, marts, profile, reports, silver, staging, star, subscribers
 from telelake.session import stored
 from telelake.sources import exports
 
@@ -416,7 +416,7 @@ def sharing_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned account-sharing score per contract from device, app and viewing-time features."""
     from telelake.operators import anomaly
 
-    return anomaly.sharing_anomaly_model(history_of(spark, tables_dir))
+    return anomaly.sharing_anomaly_model(materialized(history_of(spark, tables_dir)))
 
 
 # ---- viewing habits ------------------------------------------------------------------------
@@ -430,3 +430,21 @@ def session_length_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices seen for the first and for the last time, per contract and week."""
     return reports.device_churn(history_of(spark, tables_dir))
+
+
+# ---- subscribers -----------------------------------------------------------------------------
+
+
+def app_cross_viewing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each pair of apps, how many subscribers watch both."""
+    return subscribers.app_cross_viewing(clean_of(spark, tables_dir))
+
+
+def subscriber_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the subscribers who started in a week, how many view in each later week."""
+    return subscribers.retention_cohorts(clean_of(spark, tables_dir))
+
+
+def subscriber_lapse_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each subscriber was to stop viewing in the last week, by the weeks before."""
+    return lapse.lapse_model(materialized(clean_of(spark, tables_dir)))
