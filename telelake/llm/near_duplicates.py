@@ -7,8 +7,8 @@ similarity of 0.8, 13 of 65 values differ on average. Pairs that meet under a ke
 values differ that fewer than one in ``LOST`` pairs of the wanted similarity would have as many.
 
 Equal sets are one node. The sets that share a key are first compared with one of them, another in each of ``ROUNDS``
-rounds, which joins large groups of copies by few links for each member. Only sets whose groups are still apart are then
-compared one by one.
+rounds, which joins large groups of copies by few links for each member. Among the sets whose groups are still apart, two
+can only be alike if they share one of their rarest shingles, at places near the front of both. They are joined on these.
 Every link is confirmed on the full sets.
 """
 
@@ -38,6 +38,10 @@ _FACTORS = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) +
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Largest number of documents whose ids are sent to every task; beyond it, ids and texts meet in a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Documents that tell common shingles from rare ones.
+SAMPLE = 5_000
+#: Texts whose shingles are worked out together.
+AT_ONCE = 500
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -140,6 +144,58 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     return pairs.filter(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def _common_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of ``SAMPLE`` documents have, sorted, and how many have each."""
+    texts = docs.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("text").toArrow()["text"].combine_chunks()
+    parts = [np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts.slice(at, AT_ONCE), words)]) for at in range(0, len(texts), AT_ONCE)]
+    shingles, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
+    return shingles[n > 1], n[n > 1]
+
+
+def _sharing_rare_shingles(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (id, component) of different components that may have ``percent`` of their union in common.
+
+    All sets are put in the same order, rare shingles first. If two sets are alike, the first shingle that they share stands
+    so near the front of both that enough others can follow. So it is among the first fifth or so of the larger set, and
+    among even fewer of the smaller. Which shingles count as rare comes from a sample; the order changes what is compared, not what
+    is found.
+    """
+    texts = stored(docs.join(sets, "id").select("id", "component", "text"), "texts-apart")
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts, words))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles, often = common.value
+        for batch in batches:
+            for at in range(0, len(batch), AT_ONCE):
+                part = batch.slice(at, AT_ONCE)
+                fronts, sizes = [], []
+                for own in shingle_sets(part["text"], words):
+                    near = np.minimum(np.searchsorted(shingles, own), max(len(shingles) - 1, 0))
+                    n = np.where(shingles[near] == own, often[near], 0) if len(shingles) else np.zeros(len(own))
+                    fronts.append(own[np.lexsort((own, n))][: len(own) - -(-percent * len(own) // 100) + 1])
+                    sizes.append(len(own))
+                lengths = [len(front) for front in fronts]
+                yield pa.record_batch({
+                    "id": np.repeat(part["id"].to_numpy(), lengths),
+                    "component": np.repeat(part["component"].to_numpy(), lengths),
+                    "n": np.repeat(np.array(sizes, np.int32), lengths),
+                    "place": np.concatenate([np.zeros(0, np.int32), *(np.arange(k, dtype=np.int32) for k in lengths)]),
+                    "shingle": np.concatenate([np.zeros(0, np.uint64), *fronts]).view(np.int64),
+                })
+
+    rows = stored(texts.mapInArrow(run, "id long, component long, n int, place int, shingle long"), "rare-shingles")
+    larger, smaller = (rows.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n", "place")]) for x in "ab")
+    smaller = smaller.filter((100 + percent) * (F.col("n_b") - F.col("place_b")) >= 2 * percent * F.col("n_b"))
+    follow = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    may_be_alike = (
+        (larger["shingle"] == smaller["shingle"])
+        & ((F.col("n_a") > F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("id_a") > F.col("id_b"))))
+        & (F.col("component_a") != F.col("component_b"))
+        & ((100 + percent) * follow >= percent * (F.col("n_a") + F.col("n_b")))
+    )
+    return larger.join(smaller, may_be_alike).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
 def _still_apart(keys: DataFrame, groups: DataFrame) -> DataFrame:
     """``keys`` (key, id, component) with the components of ``groups``, without keys whose sets are all in one."""
     placed = keys.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
@@ -171,8 +227,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         found = _confirmed(_close(pairs, nodes, percent), docs, words, percent)
         links = stored(found if links is None else links.union(found), "links")
         apart = _still_apart(apart, smallest_reachable(links))
-    left, right = (apart.select("key", F.col("id").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
-    across = left.join(right, "key").filter("in_a < in_b").select("a", "b").distinct()
+    across = _sharing_rare_shingles(docs, apart.select("id", "component").distinct(), words, percent)
     more = _confirmed(_close(across, nodes, percent), docs, words, percent)
     groups = smallest_reachable(links.union(more))
 
