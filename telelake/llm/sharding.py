@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telelake.llm.frames import stored, unused_name
+from telelake.session import checked_broadcast
+
+#: Largest number of moved rows whose places are sent to every task; beyond it, places and texts meet in a shuffle.
+BROADCAST_PLACES = 1_000_000
 
 
 def cheapest_flow(supply: dict[int, int], capacity: dict[int, int]) -> dict[tuple[int, int], int]:
@@ -77,7 +81,10 @@ def resharded(rows: DataFrame, shards: int) -> DataFrame:
         for _, n in to:
             ends.append(ends[-1] + n)
         cuts += [(old, new, start, end) for (new, _), (start, end) in zip(to, pairwise(ends))]
-        cuts[-1:] = [(*cuts[-1][:3], 2**62)] if to else [(old, 0, 0, 2**62)]
+        if to:
+            cuts[-1] = (*cuts[-1][:3], 2**62)
+        else:  # rows without any bytes have no flow of their own
+            cuts.append((old, 0, 0, 2**62))
     cuts = rows.sparkSession.createDataFrame(cuts or [(-1, 0, 0, 0)], "old int, shard int, start_ long, end_ long")
     # Large rows are dealt to the shards' parts as if laid out evenly over them: a row belongs where its middle falls.
     placed = _running(rows, "old", [F.desc("size"), "id"], F.col("size"), "at_")
@@ -94,6 +101,7 @@ def rewritten(docs: DataFrame, plan: DataFrame, folder: str, id_col: str = "doc_
     moved = plan.filter("old != shard")
     touched = sorted({r[0] for c in ("old", "shard") for r in moved.select(c).distinct().collect()})
     key = unused_name(docs, "id_of_plan")
-    rows = docs.join(plan.filter(F.col("shard").isin(touched)).select(F.col("id").alias(key), "shard", "slot"), F.col(id_col).eqNullSafe(F.col(key))).drop(key)
+    places = checked_broadcast(plan.filter(F.col("shard").isin(touched)).select(F.col("id").alias(key), "shard", "slot"), BROADCAST_PLACES)
+    rows = docs.join(places, F.col(id_col).eqNullSafe(F.col(key))).drop(key)
     rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
     return touched
