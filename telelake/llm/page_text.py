@@ -24,13 +24,16 @@ from pyspark.sql import functions as F
 from telelake.llm.frames import stored
 
 WINDOW = 6
-#: Words are common if one in so many pages of the host has them, and at least two.
+#: Words are common if one in so many pages of the host has them, and at least this many pages, or all of a smaller host.
 SHARE = 10
+LEAST_PAGES = 5
 #: Common words within a block that has others too are boilerplate from this number on.
 LONG_RUN = 20
+#: Largest number of repeated ranges that are sent to every task; beyond it, ranges and pages meet in a shuffle.
+BROADCAST_RANGES = 500_000
 
-#: A comment, a doctype, an end tag or a start tag with its attributes.
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|</([a-zA-Z][\w:-]*)[^>]*>|<([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A comment, a doctype, an end tag or a start tag with its attributes. One that isn't closed before the next ``<`` is text.
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^<>]*>|</([a-zA-Z][\w:-]*)[^<>]*>|<([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Words in class, id or role that mark what isn't the article.
 _ASIDE = re.compile(
@@ -107,9 +110,9 @@ def blocks(page: str | None) -> list[Block]:
 
 
 def _frame(page: str | None) -> tuple[list[Block], np.ndarray]:
-    """All blocks, and the hashes of the words outside the article."""
+    """All blocks, and the hashes of the words that neither stand in the article nor in a slot that is left out anyway."""
     found = blocks(page)
-    words = [w for b in found if not b.own for w in b.text.split(" ")]
+    words = [w for b in found if not b.own and not b.slot for w in b.text.split(" ")]
     return found, pd.util.hash_array(np.array(words, object), categorize=False) if words else np.zeros(0, np.uint64)
 
 
@@ -147,12 +150,15 @@ def main_text(pages: DataFrame) -> DataFrame:
     windows = stored(_windows(pages.select("id", "host", "html")), "page-windows")
     of_host = windows.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("of_host"))
     common = windows.select("host", "window", "page").distinct().groupBy("host", "window").agg(F.count("*").alias("n")).filter("n > 1")
-    common = common.join(of_host, "host").filter(F.col("n") * SHARE >= F.col("of_host"))
+    common = common.join(of_host, "host").filter((F.col("n") * SHARE >= F.col("of_host")) & (F.col("n") >= F.least("of_host", F.lit(LEAST_PAGES))))
     repeated = windows.join(common.select("host", "window"), ["host", "window"])
     # neighbouring windows become one range
     step = F.col("at") - F.row_number().over(Window.partitionBy("id").orderBy("at"))
     ranges = repeated.select("id", "at", step.alias("run")).groupBy("id", "run").agg(F.min("at").alias("start"), (F.max("at") + WINDOW).alias("end"))
+    ranges = stored(ranges, "repeated-ranges")
+    few = ranges.limit(BROADCAST_RANGES + 1).count() <= BROADCAST_RANGES
     ranges = ranges.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = F.broadcast(ranges) if few else ranges
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,20 +171,19 @@ def main_text(pages: DataFrame) -> DataFrame:
 
 def _without(page: str | None, ranges: list[dict]) -> str:
     found = blocks(page)
-    covered = np.zeros(sum(b.text.count(" ") + 1 for b in found if not b.own), bool)
+    covered = np.zeros(sum(b.text.count(" ") + 1 for b in found if not b.own and not b.slot), bool)
     for r in ranges:
         covered[r["start"] : r["end"]] = True
     kept, at = [], 0
     for block in found:
+        if block.slot:
+            continue
         if block.own:
-            if not block.slot:
-                kept.append(block.text)
+            kept.append(block.text)
             continue
         words = block.text.split(" ")
         gone = covered[at : at + len(words)]
         at += len(words)
-        if block.slot:
-            continue
         if gone.all():
             continue
         edges = np.flatnonzero(np.diff(np.r_[0, gone, 0]))

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -263,3 +264,24 @@ def test_shards_are_written_and_read_back(spark, tmp_path, monkeypatch):
     assert {r.doc_id: (r.size, r.text_crc32) for r in found} == {i: (len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t in rows}
     files = {r.doc_id: (r.shard, r.slot) for r in spark.read.parquet(*written).collect()}
     assert len(found) == len(rows) and files and files.items() <= {r.doc_id: (r.shard, r.slot) for r in found}.items()
+
+
+def test_a_shard_without_bytes_keeps_its_rows(spark):
+    rows = spark.range(30).select("id", F.when(F.col("id") % 10 == 3, 0).otherwise(5).cast("long").alias("size"), F.when(F.col("id") % 10 == 3, 1).otherwise(F.col("id") % 2 * 2).cast("int").alias("old"))
+    plan = sharding.resharded(rows, 4).collect()
+    assert sorted(r.id for r in plan) == list(range(30))
+
+
+def test_two_pages_of_a_host_may_share_an_article(spark):
+    rng = random.Random(13)
+    shared, footer = words(rng, 60), words(rng, 25)
+    own = [shared if i in (3, 7) else words(rng, 40) for i in range(12)]
+    rows = [(i, f"http://d.test/{i}", f"<p>{text}</p><p>{footer}</p>") for i, text in enumerate(own)]
+    found = {r.id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "id long, url string, html string")).collect()}
+    assert found == dict(enumerate(own))
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    began = time.process_time()
+    assert "x" in page_text.blocks("<b " * 100_000 + "x")[-1].text
+    assert time.process_time() - began < 10
