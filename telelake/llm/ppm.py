@@ -11,36 +11,35 @@ weighted by the words that each learned from. The text alone decides which of th
 
 A text is a series of lower-cased words, each closed by a space, and one more space marks its end. What a byte adds to
 the score depends on itself and the ``ORDER`` bytes before it only. So each distinct run of these bytes is scored once.
-Texts are dealt into groups by id, and each group gets the scores of its runs by a join. The trie is never in one place:
-long contexts are dealt by their last bytes, and only those of up to ``SHORT`` bytes are known to every task.
+Texts are packed into blocks. A block sends its distinct runs and words, as compressed sorted arrays, to the tasks that hold
+their part of the trie and of the vocabulary, and gets scores and counts back. The trie is never in one place: long
+contexts are dealt by their last bytes, and only those of up to ``SHORT`` bytes are known to every task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telelake.llm.frames import split_words, stored, text_bytes
+from telelake.llm.frames import slices, split_words, stored, text_bytes
 
 ORDER = 5
 #: Contexts of up to so many bytes are known to every task; how many there can be doesn't depend on the corpus.
 SHORT = 2
-#: Bytes of text in a group, and those worked on at a time.
-GROUP = 1 << 24
+#: Bytes of text in a block, in a slice whose words are split together, and in a part whose runs are worked on at a time.
+GROUP = 1 << 25
+SLICE = 1 << 22
 AT_ONCE = 1 << 20
-#: Runs of bytes scored at a time, at least; contexts with the same last bytes stay together.
-BLOCK = 1 << 18
-#: No more than this many words can each be as frequent as one in so many.
-COMMON = 20_000
 #: Kinds of documents with fewer than one word in so many share a model.
 MAX_KINDS = 15
-SPACE = 0x20
 
 
 @dataclass
@@ -110,24 +109,6 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
     return sorted_keys[at] == keys, at
 
 
-def word_counts(docs: DataFrame, models: int) -> DataFrame:
-    """Each distinct word of ``text``, the empty one at each end included, and how often each ``model`` learns it.
-
-    Rows whose ``model`` is null add their words, but no counts. The columns are word and n0, n1 and so on.
-    """
-    names = [f"n{m}" for m in range(models)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, codes, words = split_words(batch["text"], end=True)
-            model = np.repeat(pc.fill_null(batch["model"], -1).to_numpy(), sizes)
-            counts = [np.bincount(codes[model == m], minlength=len(words)) for m in range(models)]
-            yield pa.record_batch([pc.cast(words, pa.string()), *counts], names=["word", *names])
-
-    counts = docs.select("text", "model").mapInArrow(run, "word string, " + ", ".join(f"{n} long" for n in names))
-    return counts.groupBy("word").agg(*(F.sum(n).alias(n) for n in names))
-
-
 def byte_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each byte of the texts with the ``ORDER`` before it, the last one lowest; zeros stand before a text.
 
@@ -156,64 +137,217 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys, np.bincount(at, counts, len(keys)).astype(np.int64)
 
 
-def run_counts(docs: DataFrame) -> DataFrame:
-    """How often each run of bytes stands in the texts of each group and model: group, run, model (-1 for none) and n."""
-
-    def count(texts: pa.Table) -> pa.Table:
-        model = pc.fill_null(texts["model"], -1).to_numpy().astype(np.int64)
-        found = []
-        for begin, runs, starts in byte_runs(texts["text"].combine_chunks()):
-            of = np.repeat(model[begin : begin + len(starts)] + 1, np.diff(np.r_[starts, len(runs)]))
-            found.append(np.unique(runs | of << 48, return_counts=True))
-        keys, n = _summed(*(np.concatenate(x) for x in zip(*found)))
-        group = np.full(len(keys), texts["group"][0].as_py(), np.int32)
-        return pa.table({"group": group, "run": keys & (1 << 48) - 1, "model": ((keys >> 48) - 1).astype(np.int32), "n": n})
-
-    return docs.select("group", "text", "model").groupBy("group").applyInArrow(count, "group int, run long, model int, n long")
-
-
 def trie_nodes(runs: np.ndarray, models: np.ndarray, counts: np.ndarray, lengths: range) -> tuple[np.ndarray, np.ndarray]:
     """Nodes of contexts of these lengths, and their counts."""
     found = [_summed(_context(runs, k, models) << 8 | runs & 0xFF, counts) for k in lengths]
     return np.concatenate([nodes for nodes, _ in found]), np.concatenate([n for _, n in found])
 
 
-def _whole_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by ``ending`` in tables of ``BLOCK`` rows or more, each ending in one of them."""
+def packed(**columns: np.ndarray | pa.Array) -> bytes:
+    """Columns of equal length as one compressed value."""
+    batch = pa.record_batch(list(columns.values()), names=list(columns))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(value: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(value.as_buffer()).read_next_batch()
+
+
+def _differences(keys: np.ndarray) -> np.ndarray:
+    return np.diff(keys, prepend=0)
+
+
+def _dealt(part: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts rows of one part together, and where each part starts in it; the last entry is the end."""
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1))
+
+
+def word_parts(words: pa.Array, parts: int) -> np.ndarray:
+    """The part that each word belongs to, by a hash of its bytes."""
+    data, starts = text_bytes(words)
+    place = np.arange(len(data)) - np.repeat(starts[:-1], np.diff(starts))
+    factors = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
+    sums = np.r_[np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * factors[place % 64])]
+    return ((sums[starts[1:]] - sums[starts[:-1]] >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
+
+
+def words_of(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """What ``split_words`` returns for all texts with their ends, worked out in slices."""
+    found = [split_words(part["text"], end=True) for part in slices(docs, "text", SLICE)]
+    words = pc.dictionary_encode(pa.concat_arrays([words for _, _, words in found]))
+    known, begin, codes = words.indices.to_numpy(), 0, []
+    for _, own, distinct in found:
+        codes.append(known[begin + own])
+        begin += len(distinct)
+    return np.concatenate([sizes for sizes, _, _ in found]), np.concatenate(codes), words.dictionary
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``GROUP`` bytes of text."""
     held, size = [], 0
     for batch in batches:
-        held.append(batch)
-        size += len(batch)
-        if size >= BLOCK and held[0]["ending"][0] != batch["ending"][-1]:
-            rows = pa.Table.from_batches(held)
-            whole = int(np.searchsorted(rows["ending"].to_numpy(), batch["ending"][-1].as_py()))
-            yield rows[:whole]
-            held = rows[whole:].to_batches()
-            size -= whole
-    if size:
-        yield pa.Table.from_batches(held)
-
-
-def scored_runs(counts: DataFrame, models: int) -> DataFrame:
-    """Each distinct run with its score under each model."""
+        for part in slices(batch, "text", SLICE):
+            own = pc.sum(pc.binary_length(part["text"])).as_py() or 0
+            if held and size + own > GROUP:
+                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                held, size = [], 0
+            held.append(part)
+            size += own
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+BLOCKS = pa.schema(
+    {
+        "block": pa.int64(),
+        "docs": pa.binary(),
+        "learned": pa.list_(pa.int64()),
+        "short": pa.binary(),
+        "asked": pa.list_(pa.struct({"part": pa.int32(), "runs": pa.binary(), "words": pa.binary()})),
+    }
+)
+
+
+def text_blocks(docs: DataFrame, models: int, blocks: int, parts: int) -> DataFrame:
+    """The documents in blocks, each with the distinct runs and words that it has counted, dealt into ``parts``.
+
+    Columns: block, docs (packed), learned (training tokens of each model), short (counts of runs of short contexts) and
+    asked (part, runs, words).
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        for number, rows in enumerate(_gathered(batches)):
+            model = pc.fill_null(rows["model"], -1).to_numpy().astype(np.int64)
+            found, done = [], 0
+            for part in slices(rows, "text", SLICE):
+                for begin, runs, starts in byte_runs(part["text"]):
+                    of = model[done + begin : done + begin + len(starts)] + 1
+                    found.append(np.unique(runs | np.repeat(of, np.diff(np.r_[starts, len(runs)])) << 48, return_counts=True))
+                done += len(part)
+            keys, n = _summed(*(np.concatenate(x) for x in zip(*found)))
+            taught = keys >> 48 > 0
+            short, short_n = _summed(keys[taught] & (1 << 8 * (SHORT + 1)) - 1 | keys[taught] >> 48 << 48, n[taught])
+            order, cuts = _dealt(((keys >> 8 & (1 << 8 * (SHORT + 1)) - 1) * 0x9E3779B1 >> 12) % parts, parts)
+            keys, n = keys[order], n[order].astype(np.uint32)
+
+            sizes, codes, words = words_of(rows)
+            of = np.repeat(model, sizes)
+            word_n = np.bincount(codes[of >= 0], minlength=len(words)).astype(np.uint32)
+            order, word_cuts = _dealt(word_parts(words, parts), parts)
+            words, word_n = words.take(pa.array(order)), word_n[order]
+            asked = []
+            for p in range(parts):
+                own, at = slice(cuts[p], cuts[p + 1]), slice(word_cuts[p], word_cuts[p + 1])
+                if own.start < own.stop or at.start < at.stop:
+                    pieces = packed(key=_differences(keys[own]), n=n[own]), packed(word=words[at], n=word_n[at])
+                    asked.append({"part": p, "runs": pieces[0], "words": pieces[1]})
+            row = {
+                "block": task << 32 | number,
+                "docs": packed(id=rows["id"], text=rows["text"]),
+                "learned": np.bincount(of[of >= 0], minlength=models).tolist(),
+                "short": packed(key=short, n=short_n),
+                "asked": asked,
+            }
+            yield pa.RecordBatch.from_pylist([row], schema=BLOCKS)
+
+    schema = "block long, docs binary, learned array<long>, short binary, asked array<struct<part int, runs binary, words binary>>"
+    return docs.select("id", "text", "model").coalesce(blocks).mapInArrow(pack, schema)
+
+
+def short_contexts(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes of contexts of up to ``SHORT`` bytes, from all training texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(unpacked, batch["short"])
+
+    counts = blocks.select("short").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    keys, n = (counts[c].to_numpy().astype(np.int64) for c in ("key", "n"))
+    return trie_nodes(keys & (1 << 48) - 1, (keys >> 48) - 1, n, range(SHORT + 1))
+
+
+def word_totals(asked: DataFrame) -> DataFrame:
+    """For each block and part, how often its words stand in all training texts.
+
+    ``kinds`` is the number of different training words in the part, on one of its rows.
+    """
+
+    def count(rows: pa.Table) -> pa.Table:
+        pieces = [unpacked(value) for value in rows["words"]]
+        codes = pc.dictionary_encode(pa.concat_arrays([p["word"] for p in pieces])).indices.to_numpy()
+        totals = np.bincount(codes, np.concatenate([p["n"].to_numpy() for p in pieces])).astype(np.int64)
+        ends = np.cumsum([len(p) for p in pieces])
+        answers = [packed(n=totals[own]) for own in np.split(codes, ends[:-1])]
+        kinds = np.zeros(len(pieces), np.int64)
+        kinds[0] = np.count_nonzero(totals)
+        return pa.table({"block": rows["block"], "part": rows["part"], "words": pa.array(answers, pa.binary()), "kinds": kinds})
+
+    return asked.select("block", "part", "words").groupBy("part").applyInArrow(count, "block long, part int, words binary, kinds long")
+
+
+def run_scores(asked: DataFrame, short: tuple[np.ndarray, np.ndarray], models: int) -> DataFrame:
+    """For each block and part, its distinct runs with their scores under each model.
+
+    All runs whose contexts end in the same bytes are in one part, so it has all nodes of long contexts that they need.
+    """
+    known = asked.sparkSession.sparkContext.broadcast(short)
+
+    def score(rows: pa.Table) -> pa.Table:
+        pieces = [unpacked(value) for value in rows["runs"]]
+        keys = [np.cumsum(p["key"].to_numpy()) for p in pieces]
+        every, n = _summed(np.concatenate(keys), np.concatenate([p["n"].to_numpy() for p in pieces]))
+        runs, model = every & (1 << 48) - 1, (every >> 48) - 1
+        own = trie_nodes(runs[model >= 0], model[model >= 0], n[model >= 0], range(SHORT + 1, ORDER + 1))
+        trie = Trie.of(*(np.concatenate(x) for x in zip(known.value, own)))
+        runs = np.unique(runs)
+        scores = [trie.score(runs, m).astype(np.float32) for m in range(models)]
+        answers = []
+        for wanted in keys:
+            wanted = np.unique(wanted & (1 << 48) - 1)
+            at = np.searchsorted(runs, wanted)
+            answers.append(packed(run=_differences(wanted), **{f"s{m}": s[at] for m, s in enumerate(scores)}))
+        return pa.table({"block": rows["block"], "part": rows["part"], "runs": pa.array(answers, pa.binary())})
+
+    return asked.select("block", "part", "runs").groupBy("part").applyInArrow(score, "block long, part int, runs binary")
+
+
+def block_sums(blocks: DataFrame, answers: DataFrame, models: int, parts: int) -> DataFrame:
+    """Each document's tokens, known tokens, sum of log10(count + 0.5) and log10 likelihood under each model."""
     scores = [f"s{m}" for m in range(models)]
-    counts = counts.groupBy("run", "model").agg(F.sum("n").alias("n"))
-    arrays = lambda rows: [rows[c].to_numpy().astype(np.int64) for c in ("run", "model", "n")]
-    short = F.col("run").bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
-    learned = counts.filter("model >= 0").groupBy(short.alias("run"), "model").agg(F.sum("n").alias("n")).toArrow()
-    known = counts.sparkSession.sparkContext.broadcast(trie_nodes(*arrays(learned), range(SHORT + 1)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_endings(batches):
-            runs, model, n = arrays(rows)
-            own = trie_nodes(runs[model >= 0], model[model >= 0], n[model >= 0], range(SHORT + 1, ORDER + 1))
-            trie = Trie.of(*(np.concatenate(x) for x in zip(known.value, own)))
-            runs = np.unique(runs)
-            yield pa.record_batch([runs, *(trie.score(runs, m).astype(np.float32) for m in range(models))], names=["run", *scores])
-
-    ending = F.shiftright("run", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
-    dealt = counts.withColumn("ending", ending).repartition("ending").sortWithinPartitions("ending")
-    return dealt.mapInArrow(score, "run long, " + ", ".join(f"{s} float" for s in scores))
+
+    def add(block: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = unpacked(block["docs"][0])
+        found = [unpacked(value) for value in answers["runs"] if value.is_valid]
+        known = np.concatenate([np.cumsum(f["run"].to_numpy()) for f in found])
+        order = np.argsort(known)
+        log_p = np.stack([np.concatenate([f[s].to_numpy() for f in found])[order] for s in scores], 1)
+        known = known[order]
+        sums, done = np.zeros((len(docs), models)), 0
+        for part in slices(docs, "text", SLICE):
+            for begin, runs, starts in byte_runs(part["text"]):
+                runs, at = np.unique(runs, return_inverse=True)
+                own = log_p[np.searchsorted(known, runs)]
+                for m in range(models):
+                    sums[done + begin : done + begin + len(starts), m] = np.add.reduceat(own[:, m][at], starts, dtype=np.float64)
+            done += len(part)
+
+        sizes, codes, words = words_of(docs)
+        order, _ = _dealt(word_parts(words, parts), parts)
+        counted = answers.filter(pc.is_valid(answers["words"])).sort_by("part")
+        n = np.zeros(len(words))
+        n[order] = np.concatenate([unpacked(value)["n"].to_numpy() for value in counted["words"]])
+        of = np.repeat(np.arange(len(docs)), sizes)
+        tokens = [sizes, np.bincount(of, n[codes] > 0, len(docs)).astype(np.int64), np.bincount(of, np.log10(n + 0.5)[codes], len(docs))]
+        return pa.table([docs["id"], *tokens, *sums.T], names=["id", "n_tokens", "n_known", "base", *scores])
+
+    schema = "id long, n_tokens long, n_known long, base double, " + ", ".join(f"{s} double" for s in scores)
+    return blocks.select("block", "docs").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add, schema)
+
 
 def with_models(docs: DataFrame) -> tuple[DataFrame, int]:
     """``docs`` with ``model``, the number of the model that learns from the row (null without ``train``), and their number."""
@@ -227,86 +361,31 @@ def with_models(docs: DataFrame) -> tuple[DataFrame, int]:
     return docs.withColumn("model", F.when(F.col("train"), model).cast("int")), len(kinds) + 1
 
 
-def _byte_scores(docs: DataFrame, models: int) -> DataFrame:
-    """log10 of the probability of each text's bytes under each model, as s0, s1 and so on."""
-    scores = [f"s{m}" for m in range(models)]
-    counts = stored(run_counts(docs), "byte-runs")
-    wanted = counts.select("group", "run").distinct().join(scored_runs(counts, models), "run")
-
-    def add(texts: pa.Table, scored: pa.Table) -> pa.Table:
-        order = np.argsort(scored["run"].to_numpy())
-        known, log_p = scored["run"].to_numpy()[order], [scored[s].to_numpy()[order] for s in scores]
-        sums = np.zeros((models, len(texts)))
-        for begin, runs, starts in byte_runs(texts["text"].combine_chunks()):
-            at = np.searchsorted(known, runs)
-            for m in range(models):
-                sums[m, begin : begin + len(starts)] = np.add.reduceat(log_p[m][at], starts, dtype=np.float64)
-        return pa.table([texts["id"], *sums], names=["id", *scores])
-
-    texts = docs.select("group", "id", "text").groupBy("group")
-    return texts.cogroup(wanted.groupBy("group")).applyInArrow(add, "id long, " + ", ".join(f"{s} double" for s in scores))
-
-
 def scored_documents(docs: DataFrame) -> DataFrame:
     """Likelihood of each document under models of the rows with ``train``.
 
-    ``docs`` has id (long), text, kind (string; null for none) and train (boolean); a null text counts as empty.
-    Returns id, n_tokens (words and one end), n_known (those seen in training), train_tokens, base_score (log10 under
-    word frequencies with half a count added to each) and score (log10 under the mixture of PPM models). Without
-    training rows all bytes are equally likely.
+    ``docs`` has id (long), text, kind (string; null for none) and train (boolean); a null text counts as empty, and a
+    repeated row is scored each time. Returns id, n_tokens (words and one end), n_known (those seen in training),
+    train_tokens, base_score (log10 under word frequencies with half a count added to each) and score (log10 under the
+    mixture of PPM models). Without training rows all bytes are equally likely.
     """
-    spark = docs.sparkSession
     docs, models = with_models(docs)
-    counts = [f"n{m}" for m in range(models)]
-    scores = [f"s{m}" for m in range(models)]
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    docs = docs.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(size // GROUP + 1)).cast("int"))
-    words = stored(word_counts(docs, models), "words").withColumn("n", sum(F.col(c) for c in counts))
-    kinds, *learned = words.agg(F.count_if(F.col("n") > 0), *(F.coalesce(F.sum(c), F.lit(0)) for c in counts)).first()
+    number = size // GROUP + 1
+    parts = number + 7
+    blocks = stored(text_blocks(docs, models, number, parts), "text-blocks")
+    learned = blocks.agg(*(F.coalesce(F.sum(F.col("learned")[m]), F.lit(0)) for m in range(models))).first()
     total = sum(learned)
-    weight = total + 0.5 * (kinds + 1)
 
-    words = words.select("word", "n")
-    common = words.filter(F.col("n") * COMMON >= max(total, 1)).toArrow()
-    common = spark.sparkContext.broadcast((common["word"].combine_chunks(), common["n"].to_numpy()))
+    asked = blocks.select("block", F.explode("asked").alias("asked")).select("block", "asked.*")
+    words = stored(word_totals(asked), "word-totals")
+    kinds = words.agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
+    answers = run_scores(asked, short_contexts(blocks), models).unionByName(words.drop("kinds"), allowMissingColumns=True)
 
-    def per_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_n = common.value
-        known = pc.cast(known, pa.large_string())
-        for batch in batches:
-            sizes, codes, words = split_words(batch["text"], end=True)
-            at = pc.fill_null(pc.index_in(words, value_set=known), -1).to_numpy()
-            of = np.repeat(np.arange(len(batch)), sizes)
-            often = at[codes] >= 0
-            which = at[codes[often]]
-            pair, n = np.unique(of[~often] * max(len(words), 1) + codes[~often], return_counts=True)
-            row, code = np.divmod(pair, max(len(words), 1))
-            rest = np.zeros(len(row))
-            add = lambda x: np.r_[np.bincount(of[often], x, len(batch)), rest]
-            # a document's sum over common words has a key that no word has, so that the join deals these rows out evenly
-            nobody = pc.binary_join_element_wise("", pc.cast(batch["id"], pa.string()), " ", null_handling="replace")
-            yield pa.record_batch(
-                [
-                    batch["id"].take(pa.array(np.r_[np.arange(len(batch)), row])),
-                    pa.concat_arrays([nobody, pc.cast(words.take(pa.array(code)), pa.string())]),
-                    np.r_[np.zeros(len(batch), np.int64), n],
-                    add(None).astype(np.int64),
-                    add(np.log10((known_n[which] + 0.5) / weight)),
-                ],
-                names=["id", "word", "times", "tokens", "base"],
-            )
-
-    parts = docs.select("id", "text").mapInArrow(per_document, "id long, word string, times long, tokens long, base double")
-    rare = words.filter(F.col("n") * COMMON < max(total, 1))
-    by_word = parts.join(rare, "word", "left").select(
-        "id",
-        (F.col("tokens") + F.col("times")).alias("n_tokens"),
-        (F.col("tokens") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        (F.col("base") + F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(weight))).alias("base_score"),
-    )
-    sums = by_word.unionByName(_byte_scores(docs, models), allowMissingColumns=True)
-    sums = sums.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", *scores)))
-    shares = [(s, n / total) for s, n in zip(scores, learned) if n] or [(scores[0], 1.0)]
+    shares = [(f"s{m}", n / total) for m, n in enumerate(learned) if n] or [("s0", 1.0)]
     best = F.greatest(*(F.col(s) for s, _ in shares), F.lit(float("-inf")))
     mixed = best + F.log10(sum(F.pow(F.lit(10.0), F.col(s) - best) * share for s, share in shares))
-    return sums.select("id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", mixed.alias("score"))
+    base = F.col("base") - F.col("n_tokens") * math.log10(total + 0.5 * (kinds + 1))
+    return block_sums(blocks, answers, models, parts).select(
+        "id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), mixed.alias("score")
+    )

@@ -92,8 +92,9 @@ def test_likelihood_depends_on_the_order_of_words(spark):
 
 
 def test_likelihood_equals_that_of_one_whole_trie(spark, monkeypatch):
-    monkeypatch.setattr(ppm, "BLOCK", 1)
     monkeypatch.setattr(ppm, "GROUP", 1000)
+    monkeypatch.setattr(ppm, "SLICE", 300)
+    monkeypatch.setattr(ppm, "AT_ONCE", 200)
     rows = [(i, text, None, i % 3 > 0) for i, text in odd_texts()]
     scored = {r.id: r.score for r in ppm.scored_documents(spark.createDataFrame(rows, TEXTS + ", kind string, train boolean")).collect()}
     runs = {i: next(ppm.byte_runs(pa.array([text], pa.string())))[1] for i, text, _, _ in rows}
