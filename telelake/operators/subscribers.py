@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telelake.functions import rules as R
@@ -86,3 +86,24 @@ def retention_cohorts(clean: DataFrame) -> DataFrame:
     return grid.join(active, ["cohort_week", "weeks_later"], "left").select(
         "cohort_week", "weeks_later", "cohort_contracts", count.alias("active_contracts"), (count / F.col("cohort_contracts")).alias("retention")
     )
+
+
+def device_owner_history(history: DataFrame) -> DataFrame:
+    """Which subscriber had each device from when to when.
+
+    A device's owner on a date is the well-formed contract with most of its rows, ties to the smallest id. A stretch lasts until
+    another owner's begins, over dates without rows too; the last one has no end. ``days_seen`` counts its dates with rows.
+    """
+    is_device = R.matches(F.col("device_mac"), r"^[0-9A-Fa-f]{12}\z") & (F.col("device_mac") != "0" * 12)
+    rows = history.filter(is_device & R.is_valid_contract(F.col("contract_id")))
+    counts = rows.groupBy("device_mac", "batch_date", "contract_id").agg(F.count("*").alias("n"))
+    owners = counts.groupBy("device_mac", F.to_date("batch_date", "yyyyMMdd").alias("date")).agg(
+        F.min(F.struct(-F.col("n"), "contract_id"))["contract_id"].alias("contract_id")
+    )
+    # a device has no more rows here than there are dates
+    in_order = Window.partitionBy("device_mac").orderBy("date")
+    changed = ~F.col("contract_id").eqNullSafe(F.lag("contract_id").over(in_order))
+    numbered = owners.withColumn("_changed", changed.cast("int")).withColumn("_stretch", F.sum("_changed").over(in_order))
+    stretches = numbered.groupBy("device_mac", "_stretch", "contract_id").agg(F.min("date").alias("valid_from"), F.count("*").alias("days_seen"))
+    until = F.date_sub(F.lead("valid_from").over(Window.partitionBy("device_mac").orderBy("valid_from")), 1)
+    return stretches.select("device_mac", "contract_id", "valid_from", until.alias("valid_to"), "days_seen")

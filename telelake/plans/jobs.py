@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from telelake import queries as Q
 from telelake.operators import profile, star, subscribers
-from telelake.plans import daily, erasure, marts
+from telelake.plans import active_subscribers, daily, erasure, gate, marts
 from telelake.schemas import DAILY_APP_VIEWS_SCHEMA, SILVER_SCHEMA
 from telelake.session import new_workspace, stored
 from telelake.sources import exports, tables
@@ -131,3 +131,20 @@ def recover_contract_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rows with junk contract ids, and the subscribers found for them, as a table and return it."""
     history = stored(Q.history_of(spark, tables_dir), "history")
     return stored(subscribers.recover_contract_ids(history), "recovered-contracts")
+
+
+def device_owner_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each device's owners over time as a table and return it."""
+    return stored(subscribers.device_owner_history(Q.history_of(spark, tables_dir)), "device-owners")
+
+
+def landing_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every export file, promote the good ones to bronze, put the others in quarantine; one row per file."""
+    return gate.landing_gate(Q.log_of(spark, tables_dir), new_workspace(spark, "gate"))
+
+
+def rolling_active_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a sketch of each day's subscribers and return how many were active over the last 1, 7 and 28 days."""
+    path = f"{new_workspace(spark, 'active-subscribers')}/daily"
+    active_subscribers.summarize_days(Q.clean_of(spark, tables_dir), path, daily.dated_days(Q.log_of(spark, tables_dir)))
+    return active_subscribers.rolling_active_subscribers(spark, path)
