@@ -35,7 +35,7 @@ ORDER = 5
 #: Contexts of up to so many bytes are known to every task; how many there can be doesn't depend on the corpus.
 SHORT = 2
 #: Bytes of text in a block, in a slice whose words are split together, and in a part whose runs are worked on at a time.
-GROUP = 1 << 25
+GROUP = 1 << 24
 SLICE = 1 << 22
 AT_ONCE = 1 << 20
 #: Kinds of documents with fewer than one word in so many share a model.
@@ -133,8 +133,10 @@ def byte_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(at, counts, len(keys)).astype(np.int64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
 
 
 def trie_nodes(runs: np.ndarray, models: np.ndarray, counts: np.ndarray, lengths: range) -> tuple[np.ndarray, np.ndarray]:
@@ -225,9 +227,11 @@ def text_blocks(docs: DataFrame, models: int, blocks: int, parts: int) -> DataFr
             model = pc.fill_null(rows["model"], -1).to_numpy().astype(np.int64)
             found, done = [], 0
             for part in slices(rows, "text", SLICE):
+                own = []
                 for begin, runs, starts in byte_runs(part["text"]):
                     of = model[done + begin : done + begin + len(starts)] + 1
-                    found.append(np.unique(runs | np.repeat(of, np.diff(np.r_[starts, len(runs)])) << 48, return_counts=True))
+                    own.append(np.unique(runs | np.repeat(of, np.diff(np.r_[starts, len(runs)])) << 48, return_counts=True))
+                found.append(_summed(*(np.concatenate(x) for x in zip(*own))))
                 done += len(part)
             keys, n = _summed(*(np.concatenate(x) for x in zip(*found)))
             taught = keys >> 48 > 0
