@@ -103,6 +103,17 @@ def test_likelihood_equals_that_of_one_whole_trie(spark, monkeypatch):
     assert all(math.isclose(scored[i], trie.score(own, 0).sum(), rel_tol=1e-5) for i, own in runs.items())
 
 
+def test_likelihood_of_odd_rows(spark):
+    """No rows, no training rows, repeated rows, and one word longer than the slices that texts are split into."""
+    scored = lambda rows: ppm.scored_documents(spark.createDataFrame(rows, TEXTS + ", kind string, train boolean")).collect()
+    assert scored([]) == []
+    silent = scored([(1, None, None, False), (1, None, None, False), (2, "", None, False)])
+    assert [(r.id, r.n_tokens, r.n_known, r.base_score) for r in silent] == [(1, 1, 0, 0.0), (1, 1, 0, 0.0), (2, 1, 0, 0.0)]
+    assert all(math.isclose(r.score, -math.log10(256), rel_tol=1e-6) for r in silent)
+    rows = scored([(1, "a b", None, True), (1, "a b", None, True), (3, "x" * (ppm.SLICE + 9), "en", False)])
+    assert sorted((r.id, r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 3, 3, 6), (1, 3, 3, 6), (3, 2, 1, 6)]
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(2)
     rows = [(i, words(rng, 25, letters), name) for i, (letters, name) in enumerate([("aeiklmnu", "fi"), ("bcdrszyw", "pl")] * 60)]
