@@ -18,7 +18,7 @@ from telelake.functions import rules as R
 from telelake.operators import checks, enrich, staging, star
 from telelake.plans import daily
 from telelake.schemas import SILVER_SCHEMA
-from telelake.session import stored
+from telelake.session import COMPRESSION, stored
 from telelake.sources import tables
 
 MART_TABLES = [
@@ -38,7 +38,7 @@ def write_sorted(df: DataFrame, path: str, columns: list[str]) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=COMPRESSION["parquet"])
     return df.sparkSession.read.parquet(path)
 
 
@@ -133,7 +133,7 @@ def upsert_fact_day(spark: SparkSession, fact_root: str, new_rows: DataFrame, st
     touched = stored(touched, "touched-days")
     touched_rows = existing.join(F.broadcast(touched), "date_key", "left_semi")
     merged = star.upsert_fact(touched_rows, new_rows)
-    merged.write.mode("overwrite").parquet(staging_root)
+    merged.write.mode("overwrite").parquet(staging_root, compression=COMPRESSION["parquet"])
     staged = spark.read.parquet(staging_root)
     days = [(row["date_key"],) for row in touched.collect()]
     tables.replace_partitions(staged.select(*star.FACT_COLUMNS), fact_root, ["date_key"], days)
@@ -143,7 +143,7 @@ def upsert_fact_day(spark: SparkSession, fact_root: str, new_rows: DataFrame, st
 def append_new_batches(spark: SparkSession, fact_root: str, new_rows: DataFrame) -> DataFrame:
     """Add to the fact table those of ``new_rows`` that are later than its newest day; its own files stay as they are."""
     existing = spark.read.schema(new_rows.schema).parquet(fact_root)
-    star.later_batches(existing, new_rows).write.mode("append").parquet(fact_root)
+    star.later_batches(existing, new_rows).write.mode("append").parquet(fact_root, compression=COMPRESSION["parquet"])
     return spark.read.schema(new_rows.schema).parquet(fact_root)
 
 
@@ -176,7 +176,7 @@ def daily_run(
     if tables.table_exists(spark, fact_root):
         fact = upsert_fact_day(spark, fact_root, new_rows, f"{root}/fact_staging/{uuid.uuid4().hex[:12]}")
     else:
-        star.fact_views(enriched).write.partitionBy("date_key").parquet(fact_root)
+        star.fact_views(enriched).write.partitionBy("date_key").parquet(fact_root, compression=COMPRESSION["parquet"])
         fact = spark.read.parquet(fact_root).select(*star.FACT_COLUMNS)
     mart_refresh_job(spark, history, segments, oui, f"{root}/marts", fact=fact)
     wide = read_published(spark, f"{root}/marts", "wide_viewing_table")
