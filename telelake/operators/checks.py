@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telelake.functions import rules as R
+from telelake.session import checked_broadcast, stored
 
 ACCEPTED_APPS = ["CHANNEL", "VOD", "CHILD", "KPLUS", "RELAX", "SPORT", "FIMS", "APP"]
 DIMENSION_KEYS = {
@@ -55,11 +56,16 @@ def unaccepted_app_names(clean: DataFrame, accepted=ACCEPTED_APPS) -> DataFrame:
 
 
 def fact_orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows whose non-NULL dimension key has no row in its dimension, one row per failing key."""
+    """Fact rows whose non-NULL dimension key has no row in its dimension, one row per failing key.
+
+    Each distinct key is looked up once. The fact rows are only shuffled if so many keys fail that these can't be broadcast;
+    looked up row by row, all rows of an app or a day would meet in one task.
+    """
     parts = []
     for key, (dim_name, dim_key) in DIMENSION_KEYS.items():
-        keys = dims[dim_name].select(F.col(dim_key).alias(key)).distinct()
-        orphans = fact.filter(F.col(key).isNotNull()).join(keys, key, "left_anti")
+        used = fact.select(key).filter(F.col(key).isNotNull()).distinct()
+        missing = stored(used.join(dims[dim_name].select(F.col(dim_key).alias(key)), key, "left_anti"), "missing-keys")
+        orphans = fact.join(checked_broadcast(missing), key, "left_semi")
         parts.append(
             orphans.select(
                 "fact_view_key",
