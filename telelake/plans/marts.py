@@ -126,6 +126,7 @@ def upsert_fact_day(spark: SparkSession, fact_root: str, new_rows: DataFrame, st
     replaced are never read while they are written.
     """
     existing = spark.read.parquet(fact_root)
+    new_rows = stored(new_rows, "new-fact-rows")  # read four times below
     keys = new_rows.select("fact_view_key").distinct()
     touched = (
         existing.join(keys, "fact_view_key", "left_semi").select("date_key").union(new_rows.select("date_key")).distinct()

@@ -136,6 +136,16 @@ def test_upsert_empties_a_day_that_loses_its_last_row(spark):
     assert sorted((r.fact_view_key, r.date_key) for r in merged.collect()) == [("x", 20251103), ("y", 20251102)]
 
 
+def test_upsert_works_out_new_rows_once(spark):
+    root = new_workspace(spark, "test-upsert-once")
+    rows = spark.createDataFrame([("x", "c", "a", "d", 20251101, 60, 1.0, 60)], FACT)
+    rows.write.partitionBy("date_key").parquet(f"{root}/fact")
+    seen = spark.sparkContext.accumulator(0)
+    key = F.udf(lambda value: seen.add(1) or value, "string")
+    merged = marts.upsert_fact_day(spark, f"{root}/fact", rows.withColumn("fact_view_key", key("fact_view_key")), f"{root}/staging")
+    assert merged.count() == 1 and seen.value == 1
+
+
 def test_lines_of_one_file_may_arrive_apart(spark, tables_dir):
     root = new_workspace(spark, "test-stream")
     log = Q.log_of(spark, tables_dir).filter("source_file like '%2025110_.json'")
