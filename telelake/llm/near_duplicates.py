@@ -6,10 +6,10 @@ at most one difference. So each chunk is looked up once for each place left out,
 similarity of 0.8, 13 of 65 values differ on average. Pairs that meet under a key go on to the full sets unless so many
 values differ that fewer than one in ``LOST`` pairs of the wanted similarity would have as many.
 
-Equal sets are one node. The sets that share a key are first compared with one of them, another in each of ``ROUNDS``
-rounds, which joins large groups of copies by few links for each member. Among the sets whose groups are still apart, two
-can only be alike if they share one of their rarest shingles, at places near the front of both. They are joined on these.
-Every link is confirmed on the full sets.
+Equal sets are one node. The sets that share a key are first compared with the one of them that shares most keys with others.
+In a large group of near-copies that is the one closest to the text they all come from, so nearly every member is linked by
+few comparisons. Among the sets whose groups are still apart, two can only be alike if they share one of their rarest
+shingles, at places near the front of both. They are joined on these. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from telelake.llm.components import smallest_reachable
-from telelake.llm.frames import split_words, stored, unused_name
+from telelake.llm.frames import slices, split_words, stored, unused_name
 
 CHUNKS = 13
 WIDTH = 5
 VALUES = CHUNKS * WIDTH
-ROUNDS = 2
 LOST = 5_000_000
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -40,8 +39,10 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 BROADCAST_IDS = 2_000_000
 #: Documents that tell common shingles from rare ones.
 SAMPLE = 5_000
-#: Texts whose shingles are worked out together.
+#: Texts of the sample whose shingles are worked out together.
 AT_ONCE = 500
+#: Bytes of text whose shingles are worked out together in a task, to save memory.
+BYTES_AT_ONCE = 2 << 20
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -80,9 +81,10 @@ def signature(shingles: np.ndarray) -> bytes:
 def _signed(docs: DataFrame, words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), signature(s)) for s in shingle_sets(batch["text"], words)]
-            n, key, values = zip(*rows) if rows else ((), (), ())
-            yield pa.record_batch({"id": batch["id"], "n": pa.array(n, pa.int64()), "same": pa.array(key, pa.binary()), "signature": pa.array(values, pa.binary())})
+            for part in slices(batch, "text", BYTES_AT_ONCE):
+                rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), signature(s)) for s in shingle_sets(part["text"], words)]
+                n, key, values = zip(*rows)
+                yield pa.record_batch({"id": part["id"], "n": pa.array(n, pa.int64()), "same": pa.array(key, pa.binary()), "signature": pa.array(values, pa.binary())})
 
     return docs.select("id", "text").mapInArrow(run, "id long, n long, same binary, signature binary")
 
@@ -133,8 +135,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.int64) for s in shingle_sets(batch["text"], words)]
-            yield pa.record_batch({"id": batch["id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
+            for part in slices(batch, "text", BYTES_AT_ONCE):
+                sets = [s.view(np.int64) for s in shingle_sets(part["text"], words)]
+                yield pa.record_batch({"id": part["id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
     texts = docs.join(wanted, F.col("id") == F.col("wanted"), "left_semi").select("id", "text")
     sets = stored(texts.mapInArrow(run, "id long, shingles array<long>"), "shingles")
@@ -166,8 +169,7 @@ def _sharing_rare_shingles(docs: DataFrame, sets: DataFrame, words: int, percent
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, often = common.value
         for batch in batches:
-            for at in range(0, len(batch), AT_ONCE):
-                part = batch.slice(at, AT_ONCE)
+            for part in slices(batch, "text", BYTES_AT_ONCE):
                 fronts, sizes = [], []
                 for own in shingle_sets(part["text"], words):
                     near = np.minimum(np.searchsorted(shingles, own), max(len(shingles) - 1, 0))
@@ -197,11 +199,11 @@ def _sharing_rare_shingles(docs: DataFrame, sets: DataFrame, words: int, percent
 
 
 def _still_apart(keys: DataFrame, groups: DataFrame) -> DataFrame:
-    """``keys`` (key, id, component) with the components of ``groups``, without keys whose sets are all in one."""
-    placed = keys.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    """The sets (id, component) of ``keys`` (key, id) that share a key with a set of another component, by ``groups``."""
+    placed = keys.join(groups.withColumnRenamed("node", "id"), "id", "left")
     placed = stored(placed.select("key", "id", F.coalesce("component", "id").alias("component")), "placed-keys")
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    return stored(placed.join(apart.select("key"), "key"), "keys-apart")
+    return placed.join(apart.select("key"), "key").select("id", "component").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -216,18 +218,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = stored(sets, "sets")
     nodes = signed.join(sets.select(F.col("first").alias("id")), "id", "left_semi")
     keys = _keys(nodes)
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low != high").select("key")
-    apart = stored(keys.join(shared, "key").select("key", "id", F.col("id").alias("component")), "shared-keys")
-
-    links = None
-    for number in range(ROUNDS):
-        order = F.struct(F.xxhash64("id", F.lit(number)), "id", "component")
-        pivots = apart.groupBy("key").agg(F.min(order).alias("pivot")).select("key", F.col("pivot.id").alias("a"), F.col("pivot.component").alias("in_a"))
-        pairs = apart.join(pivots, "key").filter("component != in_a").select("a", F.col("id").alias("b")).distinct()
-        found = _confirmed(_close(pairs, nodes, percent), docs, words, percent)
-        links = stored(found if links is None else links.union(found), "links")
-        apart = _still_apart(apart, smallest_reachable(links))
-    across = _sharing_rare_shingles(docs, apart.select("id", "component").distinct(), words, percent)
+    shared = keys.groupBy("key").agg(F.count("*").alias("sets")).filter("sets > 1")
+    shared = stored(keys.join(shared, "key").select("key", "id", "sets"), "shared-keys")
+
+    near = shared.groupBy("id").agg(F.sum("sets").alias("near"))
+    pivots = shared.join(near, "id").groupBy("key").agg(F.max(F.struct("near", "id")).alias("pivot")).select("key", F.col("pivot.id").alias("a"))
+    pairs = shared.join(pivots, "key").filter("id != a").select("a", F.col("id").alias("b")).distinct()
+    links = stored(_confirmed(_close(pairs, nodes, percent), docs, words, percent), "links")
+    apart = _still_apart(shared.select("key", "id"), smallest_reachable(links))
+    across = _sharing_rare_shingles(docs, apart, words, percent)
     more = _confirmed(_close(across, nodes, percent), docs, words, percent)
     groups = smallest_reachable(links.union(more))
 

@@ -174,6 +174,22 @@ def test_groups_of_near_copies_equal_brute_force(spark, n):
     assert {r.id: (r.n_shingles, r.component) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    rng = random.Random(5)
+    text = [f"w{i}" for i in range(200)]
+    rows = []
+    for number in range(300):  # made up: copies of one text, each with up to four words replaced
+        own = list(text)
+        for at in rng.sample(range(200), rng.randint(1, 4)):
+            own[at] = f"x{rng.random()}"
+        rows.append((number, " ".join(own)))
+    compared, close = [], near_duplicates._close
+    monkeypatch.setattr(near_duplicates, "_close", lambda pairs, *rest: compared.append(pairs.count()) or close(pairs, *rest))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, TEXTS), 4, 80).collect()
+    assert {row.component for row in found} == {0}
+    assert sum(compared) <= 4 * len(rows)
+
+
 def test_resharding_moves_no_more_than_it_must(spark, tmp_path):
     assert sharding.cheapest_flow({0: 10, 1: 2}, {0: 4, 1: 4, 2: 4}) == {(0, 0): 4, (1, 1): 2, (0, 2): 4, (0, 1): 2}
     with pytest.raises(ValueError):
