@@ -42,13 +42,17 @@ def _blank_text(c: str) -> F.Column:
 
 
 def summary_report(flat: DataFrame) -> DataFrame:
-    """Per column: NULL-or-blank count and percentage, exact distinct count, with table totals."""
+    """Per column: NULL-or-blank count and percentage, exact distinct count, with table totals.
+
+    Distinct values of all columns are counted as rows of column number and value. Tasks then hold each value once, without
+    room for the other columns.
+    """
     cols = list(flat.columns)
-    aggs = [F.count(F.lit(1)).alias("total_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(_blank_text(c)).alias(f"b{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d{i}"))
-    row = flat.agg(*aggs)
+    row = flat.agg(F.count(F.lit(1)).alias("total_rows"), *[F.count_if(_blank_text(c)).alias(f"b{i}") for i, c in enumerate(cols)])
+    values = flat.select(F.posexplode(F.array(*[F.col(c).cast("string") for c in cols])).alias("column", "value"))
+    distinct = values.filter("value is not null").distinct().groupBy("column").agg(F.count(F.lit(1)).alias("n"))
+    counts = distinct.agg(*[F.coalesce(F.sum(F.when(F.col("column") == i, F.col("n"))), F.lit(0)).alias(f"d{i}") for i in range(len(cols))])
+    row = attach_scalars(row, counts)
     stack = F.explode(
         F.array(
             *[

@@ -112,6 +112,14 @@ def test_sharing_model_held_out_accuracy(spark):
     assert correct / len(scored) >= 0.9
 
 
+def test_summary_report_does_not_repeat_rows_for_each_column(spark):
+    flat = spark.createDataFrame([("a", "x"), ("a", None), (" ", "y"), ("b", "x")], "first string, second string")
+    report = profile.summary_report(flat)
+    found = {r.column_name: (r.null_or_blank, r.null_pct, r.distinct_count, r.total_rows) for r in report.collect()}
+    assert found == {"first": (1, 25.0, 3, 4), "second": (1, 25.0, 2, 4)}
+    assert "Expand" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_suspect_contracts_rank_matches_sql_order(spark, tables_dir):
     got = [(r.contract_id, r["rank"]) for r in Q.suspect_contracts(spark, tables_dir).collect()]
     assert sorted(r for _, r in got) == list(range(1, len(got) + 1))
