@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from telelake.functions import rules as R
 from telelake.session import stored
 
+#: The columns of the history that the score is learned from.
+HISTORY_COLUMNS = ["contract_id", "batch_date", "device_mac", "app_name", "total_duration_seconds", "device_flag"]
 FEATURES = [
     "days_active",
     "sessions_per_day",

@@ -416,7 +416,7 @@ def sharing_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned account-sharing score per contract from device, app and viewing-time features."""
     from telelake.operators import anomaly
 
-    return anomaly.sharing_anomaly_model(materialized(history_of(spark, tables_dir)))
+    return anomaly.sharing_anomaly_model(materialized(history_of(spark, tables_dir).select(anomaly.HISTORY_COLUMNS)))
 
 
 # ---- viewing habits ------------------------------------------------------------------------

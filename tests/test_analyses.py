@@ -112,6 +112,12 @@ def test_sharing_model_held_out_accuracy(spark):
     assert correct / len(scored) >= 0.9
 
 
+def test_sharing_model_stores_only_what_it_reads(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(anomaly, "sharing_anomaly_model", lambda history: history)
+    monkeypatch.setattr(Q, "materialized", lambda history: history)
+    assert Q.sharing_anomaly_model(spark, tables_dir).columns == anomaly.HISTORY_COLUMNS
+
+
 def test_summary_report_does_not_repeat_rows_for_each_column(spark):
     flat = spark.createDataFrame([("a", "x"), ("a", None), (" ", "y"), ("b", "x")], "first string, second string")
     report = profile.summary_report(flat)
