@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from telelake.operators import silver
 from telelake.schemas import VIEWING_LOG_SCHEMA
 from telelake.sources import exports
@@ -126,3 +128,22 @@ def test_landing_replaces_bronze_and_undated_files_are_skipped(spark):
     log = spark.createDataFrame(rows, VIEWING_LOG_SCHEMA)
     lines = exports.day_lines(log).collect()
     assert [(r.batch_date, r.origin, r._id) for r in lines] == [("20251107", "landing", "NEW")]
+
+
+def test_few_tasks_hold_rows_of_one_day(spark):
+    """Silver rows come grouped by day, so that they can be written by day without another shuffle; devices are still counted."""
+    rows = [line(f"S{i:04d}", f"HNH{i // 2:06d}", f"AABBCC{i:06d}") for i in range(2000)]
+    rows += [line("S9001", "HNH900000", None), line("S9002", "HNH900001", None), line("S9003", "HNH900001", "AABBCC900001")]
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        out = silver.bronze_to_silver(exports.day_lines(spark.createDataFrame(rows, VIEWING_LOG_SCHEMA)))
+        got = {r.event_id: r for r in out.withColumn("task", F.spark_partition_id()).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len({r.task for r in got.values()}) <= silver.DAY_SLICES
+    assert {got[f"S{i:04d}"].device_flag for i in range(2000)} == {"multi_device"}
+    assert [got[f"S900{i}"].device_flag for i in (1, 2, 3)] == ["multi_device", "normal", "normal"]
