@@ -42,7 +42,7 @@ def history_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_workspace(spark, "history")
     log = Q.log_of(spark, tables_dir)
     days = daily.dated_days(log)
-    tables.write_days(daily.silver_for_days(log, days), f"{root}/silver")
+    tables.replace_days(daily.silver_for_days(log, days), f"{root}/silver", days, grouped=True)
     return daily.history_daily_load(spark, f"{root}/silver", f"{root}/history", days)
 
 
@@ -129,8 +129,7 @@ def wide_viewing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recover_contract_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rows with junk contract ids, and the subscribers found for them, as a table and return it."""
-    history = stored(Q.history_of(spark, tables_dir), "history")
-    return stored(subscribers.recover_contract_ids(history), "recovered-contracts")
+    return stored(subscribers.recover_contract_ids(Q.history_of(spark, tables_dir)), "recovered-contracts")
 
 
 def device_owner_history(spark: SparkSession, tables_dir: str) -> DataFrame:
