@@ -106,7 +106,14 @@ def _not_null_results(table: str, df: DataFrame, columns: list[str]) -> DataFram
 
 
 def _unique_failures(df: DataFrame, column: str) -> DataFrame:
-    dupes = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    """How many non-NULL values occur more than once.
+
+    Only a value whose hash repeats can repeat itself. So hashes are counted first, which are shorter to shuffle, and values are
+    only compared where a hash repeats.
+    """
+    values = df.filter(F.col(column).isNotNull()).select(column, F.xxhash64(column).alias("_hash"))
+    repeated = stored(values.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash"), "repeated-hashes")
+    dupes = values.join(checked_broadcast(repeated), "_hash", "left_semi").groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     return dupes.agg(F.count_if(F.col("_n") > 1).alias("failures"))
 
 

@@ -42,8 +42,8 @@ def deduped_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_of(spark: SparkSession, tables_dir: str, threshold: int = R.DEFAULT_DEVICE_THRESHOLD) -> DataFrame:
-    """Silver rows of every file date: what loading every day into an empty history table gives."""
-    return silver.bronze_to_silver(day_lines_of(spark, tables_dir), threshold)
+    """Silver rows of every file date, stored: what loading every day into an empty history table gives."""
+    return stored(silver.bronze_to_silver(day_lines_of(spark, tables_dir), threshold), "history")
 
 
 def materialized(df: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def fact_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_layers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """History, clean and enriched rows with history and enriched computed once each."""
-    history = materialized(history_of(spark, tables_dir))
+    history = history_of(spark, tables_dir)
     clean = staging.clean_logs(staging.staged_logs(history))
     enriched = materialized(
         enrich.enriched_logs(clean, lookup(spark, tables_dir, "app_segments"), lookup(spark, tables_dir, "oui_lookup"))
@@ -229,9 +229,8 @@ def fact_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     history, clean, enriched = shared_layers(spark, tables_dir)
-    fact = materialized(star.fact_views(enriched))
     dims = {name: materialized(df) for name, df in star_of(history, enriched).items()}
-    return checks.quality_suite(history, clean, fact, dims)
+    return checks.quality_suite(history, clean, star.fact_views(enriched), dims)
 
 
 # ---- profiling -----------------------------------------------------------------------------
@@ -416,7 +415,7 @@ def sharing_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned account-sharing score per contract from device, app and viewing-time features."""
     from telelake.operators import anomaly
 
-    return anomaly.sharing_anomaly_model(materialized(history_of(spark, tables_dir).select(anomaly.HISTORY_COLUMNS)))
+    return anomaly.sharing_anomaly_model(materialized(silver.bronze_to_silver(day_lines_of(spark, tables_dir)).select(anomaly.HISTORY_COLUMNS)))
 
 
 # ---- viewing habits ------------------------------------------------------------------------

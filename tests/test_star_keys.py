@@ -28,3 +28,10 @@ def test_wide_rows_keep_what_a_missing_key_leaves(spark):
     dims = dimensions(spark)
     wide = star.wide_viewing_table(fact, dims["date_dimension"], dims["device_dimension"], dims["app_dimension"], dims["contract_dimension"])
     assert sorted((r.fact_view_key, r.device_mac, r.contract_id) for r in wide.collect()) == [("x", None, "TL1"), ("y", "AA", None), ("z", "AA", "TL1")]
+
+
+def test_values_are_only_compared_where_hashes_repeat(spark):
+    rows = spark.createDataFrame([("x",), ("x",), ("x",), ("y",), ("z",), ("z",), (None,), (None,)], "event_id string")
+    failures = checks._unique_failures(rows, "event_id")
+    assert failures.first()["failures"] == 2
+    assert "LeftSemi" in failures._jdf.queryExecution().executedPlan().toString()
