@@ -60,11 +60,11 @@ def catch_up_run(
     loaded = tables.table_exists(spark, f"{root}/history")
     before = stored(_volume(_clean(spark, root, days), "before"), "volume") if loaded else None
 
-    tables.replace_days(daily.silver_for_days(log, days, threshold), f"{root}/silver", days)
+    tables.replace_days(daily.silver_for_days(log, days, threshold), f"{root}/silver", days, grouped=True)
     daily.history_daily_load(spark, f"{root}/silver", f"{root}/history", days)
     clean = _clean(spark, root, days)
     fact = star.fact_views(enrich.enriched_logs(clean, segments, oui))
-    tables.replace_partitions(fact, f"{root}/fact", ["date_key"], [(int(day),) for day in days])
+    tables.replace_partitions(fact, f"{root}/fact", ["date_key"], [(int(day),) for day in days], grouped=True)
     tables.replace_days(marts.daily_app_views(clean), f"{root}/daily_app_views", days)
 
     report = changes.join(_volume(clean, "after"), "batch_date", "left")
