@@ -23,14 +23,16 @@ from pyspark.sql.streaming import StreamingQuery
 from telelake.functions import rules as R
 from telelake.operators import marts, silver, staging
 from telelake.schemas import DAILY_APP_VIEWS_SCHEMA, SILVER_SCHEMA, VIEWING_LOG_SCHEMA
+from telelake.session import checked_broadcast, stored
 from telelake.sources import exports, tables
 
 
 def _store_lines(batch: DataFrame, store_root: str, batch_id: int) -> list[str]:
-    dated = batch.withColumn("file_day", F.date_format(exports.file_date(F.col("source_file")), "yyyyMMdd")).filter(
-        F.col("file_day").isNotNull()
-    )
-    days = sorted(r[0] for r in dated.select("file_day").distinct().collect())
+    # Names are taken apart once per file. Reading the batch's names first is far less work than keeping its lines in memory.
+    names = stored(batch.select("source_file").distinct(), "batch-files")
+    files = names.withColumn("file_day", F.date_format(exports.file_date(F.col("source_file")), "yyyyMMdd")).filter("file_day IS NOT NULL")
+    days = sorted(r[0] for r in files.select("file_day").distinct().collect())
+    dated = batch.join(checked_broadcast(files), "source_file").select(*batch.columns, "file_day")
     if days:
         (
             dated.withColumn("batch_id", F.lit(batch_id))
@@ -65,14 +67,12 @@ def process_batch(
     with_mart: bool = False,
 ) -> None:
     """Apply one micro-batch of arrived lines to the line store, silver and (optionally) the mart."""
-    batch = batch.persist()  # read for its days and again to be stored
     days = _store_lines(batch, f"{root}/lines", batch_id)
-    batch.unpersist()
     if not days:
         return
     lines = exports.day_lines(_stored_lines(spark, f"{root}/lines", days), days)
     rows = silver.bronze_to_silver(lines, threshold)
-    tables.replace_days(rows, f"{root}/silver", days)
+    tables.replace_days(rows, f"{root}/silver", days, grouped=True)
     if with_mart:
         written = tables.read_days(spark, f"{root}/silver", SILVER_SCHEMA, days)
         views = marts.daily_app_views(staging.clean_logs(staging.staged_logs(written)))
