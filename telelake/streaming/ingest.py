@@ -27,10 +27,18 @@ from telelake.session import checked_broadcast, stored
 from telelake.sources import exports, tables
 
 
+def file_days(batch: DataFrame) -> DataFrame:
+    """The day of each dated file of a batch: source_file and file_day.
+
+    Reading the batch's names first is far less work than keeping its lines in memory. They are stored with their days, so that
+    names are taken apart once per file, not once per line.
+    """
+    day = F.date_format(exports.file_date(F.col("source_file")), "yyyyMMdd")
+    return stored(batch.select("source_file").distinct().withColumn("file_day", day), "batch-files").filter("file_day IS NOT NULL")
+
+
 def _store_lines(batch: DataFrame, store_root: str, batch_id: int) -> list[str]:
-    # Names are taken apart once per file. Reading the batch's names first is far less work than keeping its lines in memory.
-    names = stored(batch.select("source_file").distinct(), "batch-files")
-    files = names.withColumn("file_day", F.date_format(exports.file_date(F.col("source_file")), "yyyyMMdd")).filter("file_day IS NOT NULL")
+    files = file_days(batch)
     days = sorted(r[0] for r in files.select("file_day").distinct().collect())
     dated = batch.join(checked_broadcast(files), "source_file").select(*batch.columns, "file_day")
     if days:

@@ -29,3 +29,9 @@ def test_day_lines_take_no_name_apart(log):
     lines = exports.day_lines(log)
     assert [(r.batch_date, r.origin) for r in lines.collect()] == [("20251101", "landing")]
     assert "regexp" not in plan(lines)
+
+
+def test_streamed_lines_take_no_name_apart(log):
+    dated = log.join(ingest.file_days(log), "source_file")
+    assert [r.file_day for r in dated.collect()] == ["20251101", "20251101"]
+    assert "regexp" not in plan(dated)
