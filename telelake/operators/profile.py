@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from telelake.functions import rules as R
 from telelake.functions.frames import attach_scalars, smallest_distinct
-from telelake.sources.exports import file_date
+from telelake.session import checked_broadcast, stored
+from telelake.sources.exports import export_files
 
 FLAT_COLUMNS = ["_index", "_type", "_id", "Contract", "Mac", "TotalDuration", "AppName", "date"]
 PAYLOAD_FIELDS = ["_id", "Contract", "Mac", "TotalDuration", "AppName"]
@@ -24,8 +25,12 @@ INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 
 
 def flatten_raw_logs(log: DataFrame) -> DataFrame:
-    """Every line of every file and zone, payload lifted, dated by file name; nothing else changes."""
-    return log.select(
+    """Every line of every file and zone, payload lifted, dated by file name; nothing else changes.
+
+    Names are taken apart once per file, and lines look up their file's date.
+    """
+    dates = export_files(log).select("source_file", "file_date")
+    return log.join(checked_broadcast(dates), "source_file", "left").select(
         "_index",
         "_type",
         "_id",
@@ -33,7 +38,7 @@ def flatten_raw_logs(log: DataFrame) -> DataFrame:
         F.col("_source.Mac").alias("Mac"),
         F.col("_source.TotalDuration").alias("TotalDuration"),
         F.col("_source.AppName").alias("AppName"),
-        file_date(F.col("source_file")).alias("date"),
+        F.col("file_date").alias("date"),
     )
 
 
@@ -553,7 +558,7 @@ SELECT upper(trim(AppName, ' ')) AS app_name_normalized, count(*) AS row_count F
 
 def profiling_reports(flat: DataFrame) -> dict[str, DataFrame]:
     """The twenty profiling reports, keyed by name, over one flattened export."""
-    profiled = profiled_rows(flat)
+    profiled = stored(profiled_rows(flat), "profiled-lines")
     return {
         "summary_report": summary_report(flat),
         "records_per_day": records_per_day(flat),
@@ -579,9 +584,11 @@ def profiling_reports(flat: DataFrame) -> dict[str, DataFrame]:
 
 
 def profiling_job(log: DataFrame, segments: DataFrame | None = None) -> DataFrame:
-    """Profile the whole export once: the flattened lines are persisted (twenty consumers share them)
-    and each report becomes rows of (report, row as JSON)."""
-    flat = flatten_raw_logs(log).persist()
+    """Profile the whole export once: each report becomes rows of (report, row as JSON).
+
+    The flattened lines and the profiled rows are stored as tables, of which each report reads only the columns that it needs.
+    """
+    flat = stored(flatten_raw_logs(log), "flat-lines")
     parts = [
         df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
         for name, df in profiling_reports(flat).items()

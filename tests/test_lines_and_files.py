@@ -35,3 +35,9 @@ def test_streamed_lines_take_no_name_apart(log):
     dated = log.join(ingest.file_days(log), "source_file")
     assert [r.file_day for r in dated.collect()] == ["20251101", "20251101"]
     assert "regexp" not in plan(dated)
+
+
+def test_flat_lines_take_no_name_apart(log):
+    flat = profile.flatten_raw_logs(log)
+    assert sorted(str(r.date) for r in flat.collect()) == ["2025-11-01", "2025-11-01", "None"]
+    assert "regexp" not in plan(flat)
