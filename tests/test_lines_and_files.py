@@ -41,3 +41,10 @@ def test_flat_lines_take_no_name_apart(log):
     flat = profile.flatten_raw_logs(log)
     assert sorted(str(r.date) for r in flat.collect()) == ["2025-11-01", "2025-11-01", "None"]
     assert "regexp" not in plan(flat)
+
+
+def test_events_are_dealt_out_before_they_are_sorted(log):
+    events = exports.day_lines(log).transform(silver.flatten_events).transform(silver.normalize_mac)
+    first = silver.first_per_event(events, ["contract_id"])
+    before_shuffle = first._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(batch_date", 1)[1]
+    assert "Sort" not in before_shuffle and first.count() == 1
